@@ -10,10 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from . import jobs
 from . import tables as t
 from .operators import joins, quality
 from .plans import reports
+from .session import new_work_dir
 from .sources import raw
+from .sources.lake import SchemaMismatchError, overwrite_table, read_table
+from .sources.landing import read_restored, restore_files
 
 
 def _clean(spark: SparkSession, data_dir: str, spec: t.TableSpec) -> DataFrame:
@@ -116,3 +120,105 @@ def quarterly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarterly_category_revenue_raw_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly report with uncleaned categories, as the original layer stored it."""
     return reports.quarterly_category_revenue(_sales(spark, data_dir, raw_categories=True))
+
+
+# --- ingestion and layer jobs -----------------------------------------------
+
+def _restored_landing(spark: SparkSession, data_dir: str, purpose: str,
+                      entity: str | None = None) -> tuple[str, str]:
+    """Write the landed lines back as files in a new work folder.
+
+    Returns (work folder, root of the restored files).
+    """
+    from pyspark.sql import functions as F
+
+    work = new_work_dir(spark, purpose)
+    landing = raw.load_landing(spark, data_dir)
+    if entity is not None:
+        landing = landing.where(F.col("entity") == entity)
+    return work, restore_files(landing, f"{work}/source")
+
+
+def _ingest(spark: SparkSession, data_dir: str, spec: t.TableSpec) -> DataFrame:
+    work, source = _restored_landing(spark, data_dir, f"ingest-{spec.name}", spec.entity)
+    lake = jobs.Lake(f"{work}/lake")
+    return jobs.publish(read_restored(spark, source, spec), lake, "bronze", spec.name)
+
+
+def ingest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, t.CATEGORIES)
+
+
+def ingest_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, t.CUSTOMER)
+
+
+def ingest_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, t.DEPARTMENTS)
+
+
+def ingest_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, t.ORDER_ITEMS)
+
+
+def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, t.ORDERS)
+
+
+def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, t.PRODUCTS)
+
+
+def bronze_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore every landed file and load the six bronze tables from them."""
+    work, source = _restored_landing(spark, data_dir, "bronze")
+    return jobs.run_bronze(spark, source, jobs.Lake(f"{work}/lake"))
+
+
+def silver_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the six raw tables into a new lake's silver layer."""
+    lake = jobs.Lake(f"{new_work_dir(spark, 'silver')}/lake")
+    return jobs.run_silver(spark, raw.load_all_raw(spark, data_dir), lake)
+
+
+def gold_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the raw tables and build the seven stored reports from them."""
+    lake = jobs.Lake(f"{new_work_dir(spark, 'gold')}/lake")
+    raw_tables = raw.load_all_raw(spark, data_dir)
+    silver = {spec.name: quality.clean(raw_tables[spec.name], spec) for spec in t.ALL}
+    return jobs.run_gold(spark, silver, lake)
+
+
+def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze from the landed files, then silver, then gold."""
+    work, source = _restored_landing(spark, data_dir, "refresh")
+    return jobs.run_end_to_end(spark, source, jobs.Lake(f"{work}/lake"))
+
+
+def overwrite_with_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store clean orders, replace them with the COMPLETE ones, then try a renamed column.
+
+    The third write is refused and the table keeps the second write's rows.
+    """
+    from pyspark.sql import functions as F
+
+    path = f"{new_work_dir(spark, 'checked-overwrite')}/orders"
+    orders = _clean(spark, data_dir, t.ORDERS)
+    overwrite_table(orders, path)
+    overwrite_table(orders.where(F.col("order_status") == "COMPLETE"), path)
+    try:
+        overwrite_table(orders.withColumnRenamed("order_id", "ORDER_KEY"), path)
+    except SchemaMismatchError:
+        pass
+    else:
+        raise RuntimeError("a renamed column was accepted by a checked overwrite")
+    return read_table(spark, path)
+
+
+def overwrite_replacing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store order_sales, then replace rows and schema with monthly_category_units."""
+    path = f"{new_work_dir(spark, 'replacing-overwrite')}/report"
+    sales = _sales(spark, data_dir)
+    overwrite_table(reports.order_sales(sales, sort=False), path, replace_schema=True)
+    overwrite_table(reports.monthly_category_units(sales), path, replace_schema=True)
+    return read_table(spark, path)

@@ -160,3 +160,36 @@ FROM sales GROUP BY 1, 2, 3"""
 
 QUARTERLY_CATEGORY_REVENUE_SQL = _with(SALES) + _QUARTERLY
 QUARTERLY_CATEGORY_REVENUE_RAW_CATEGORIES_SQL = _with(SALES_RAW_CATEGORIES) + _QUARTERLY
+
+# Rows each bronze table holds after a full load: the non-blank lines of its entity.
+BRONZE_FULL_LOAD_SQL = """
+SELECT entity AS table_name, CAST(count(*) AS BIGINT) AS row_count
+FROM landing_lines WHERE NOT regexp_matches(line, '^\\s*$')
+GROUP BY entity"""
+
+SILVER_FULL_REFRESH_SQL = _with() + """
+SELECT 'categories' AS table_name, (SELECT count(*) FROM categories) AS rows_in,
+       (SELECT count(*) FROM clean_categories) AS rows_out
+UNION ALL SELECT 'customer', (SELECT count(*) FROM customers), (SELECT count(*) FROM clean_customer)
+UNION ALL SELECT 'departments', (SELECT count(*) FROM departments),
+                 (SELECT count(*) FROM clean_departments)
+UNION ALL SELECT 'order_items', (SELECT count(*) FROM order_items),
+                 (SELECT count(*) FROM clean_order_items)
+UNION ALL SELECT 'orders', (SELECT count(*) FROM shop_orders), (SELECT count(*) FROM clean_orders)
+UNION ALL SELECT 'products', (SELECT count(*) FROM products), (SELECT count(*) FROM clean_products)"""
+
+
+GOLD_FULL_REFRESH_SQL = (
+    "SELECT 'pregunta_1' AS report_name, CAST(count(*) AS BIGINT) AS row_count FROM ("
+    + ORDERS_PER_CUSTOMER_SQL + ")"
+    + " UNION ALL SELECT 'pregunta_2', count(*) FROM (" + MONTHLY_CATEGORY_UNITS_SQL + ")"
+    + " UNION ALL SELECT 'pregunta_3_1', count(*) FROM (" + AVG_ORDER_VALUE_DAILY_SQL + ")"
+    + " UNION ALL SELECT 'pregunta_3_2', count(*) FROM (" + AVG_ORDER_VALUE_MONTHLY_SQL + ")"
+    + " UNION ALL SELECT 'pregunta_3_3', count(*) FROM (" + AVG_ORDER_VALUE_YEARLY_SQL + ")"
+    + " UNION ALL SELECT 'pregunta_4', count(*) FROM (" + LARGE_CANCELED_ORDERS_SQL + ")"
+    + " UNION ALL SELECT 'pregunta_5', count(*) FROM (" + QUARTERLY_CATEGORY_REVENUE_SQL + ")")
+
+OVERWRITE_WITH_SCHEMA_CHECK_SQL = _with() + """
+SELECT * FROM clean_orders WHERE order_status = 'COMPLETE'"""
+
+OVERWRITE_REPLACING_SCHEMA_SQL = MONTHLY_CATEGORY_UNITS_SQL
