@@ -48,7 +48,8 @@ def read_restored(spark: SparkSession, root: str, spec: TableSpec,
     """
     path = entity_path(root, spec)
     if not with_file_name:
-        return read_delimited(spark, path, spec)
+        # The folder names still surface as a column; keep the spec's columns only.
+        return read_delimited(spark, path, spec).select(*spec.columns)
     # Declaring the folder column's type keeps names that look like numbers as text.
     schema = T.StructType([*spec.schema.fields, T.StructField("file_name", T.StringType())])
     return read_delimited(spark, path, spec, schema=schema)
