@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from . import jobs
 from . import tables as t
 from .operators import joins, quality
-from .plans import reports
+from .plans import analytics, reports
 from .session import new_work_dir
 from .sources import raw
 from .sources.lake import SchemaMismatchError, overwrite_table, read_table
@@ -222,3 +222,93 @@ def overwrite_replacing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     overwrite_table(reports.order_sales(sales, sort=False), path, replace_schema=True)
     overwrite_table(reports.monthly_category_units(sales), path, replace_schema=True)
     return read_table(spark, path)
+
+
+# --- further analyses -------------------------------------------------------
+
+def dedupe_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.dedupe_rows(_clean(spark, data_dir, t.ORDER_ITEMS))
+
+
+def department_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    sales = joins.sales_lines(_clean(spark, data_dir, t.ORDER_ITEMS), _clean(spark, data_dir, t.ORDERS),
+                              _clean(spark, data_dir, t.PRODUCTS), _clean(spark, data_dir, t.CATEGORIES),
+                              extra_category_columns=("category_department_id",))
+    return analytics.department_monthly_revenue(sales, _clean(spark, data_dir, t.DEPARTMENTS))
+
+
+def category_quarter_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.category_quarter_revenue_share(_sales(spark, data_dir))
+
+
+def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.customer_order_summary(_clean(spark, data_dir, t.ORDERS),
+                                            _clean(spark, data_dir, t.ORDER_ITEMS)).drop("_exact")
+
+
+def top_customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.top_customers_by_revenue(_clean(spark, data_dir, t.ORDERS),
+                                              _clean(spark, data_dir, t.ORDER_ITEMS))
+
+
+def state_yearly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    sales = joins.sales_lines(_clean(spark, data_dir, t.ORDER_ITEMS), _clean(spark, data_dir, t.ORDERS),
+                              _clean(spark, data_dir, t.PRODUCTS), _clean(spark, data_dir, t.CATEGORIES),
+                              extra_order_columns=("order_customer_id",))
+    return analytics.state_yearly_revenue(sales, _clean(spark, data_dir, t.CUSTOMER))
+
+
+def order_status_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.order_status_monthly(_clean(spark, data_dir, t.ORDERS))
+
+
+def monthly_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.monthly_cancellation_rate(_clean(spark, data_dir, t.ORDERS))
+
+
+def product_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.product_sales_summary(_clean(spark, data_dir, t.ORDER_ITEMS))
+
+
+def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.top_products_per_category(_sales(spark, data_dir))
+
+
+def subtotal_mismatch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.subtotal_mismatch_lines(_clean(spark, data_dir, t.ORDER_ITEMS))
+
+
+def orphan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.orphan_order_items(_clean(spark, data_dir, t.ORDER_ITEMS),
+                                        _clean(spark, data_dir, t.ORDERS),
+                                        _clean(spark, data_dir, t.PRODUCTS))
+
+
+def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.orders_without_lines(_clean(spark, data_dir, t.ORDERS),
+                                          _clean(spark, data_dir, t.ORDER_ITEMS))
+
+
+def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.duplicate_keys(raw.load_all_raw(spark, data_dir), list(t.ALL))
+
+
+def daily_revenue_trailing_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.daily_revenue_trailing_30d(reports.order_sales(_sales(spark, data_dir), sort=False))
+
+
+def category_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    units = reports.monthly_category_units(_sales(spark, data_dir))
+    return analytics.category_month_over_month(units)
+
+
+def basket_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.basket_size_histogram(_clean(spark, data_dir, t.ORDER_ITEMS))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.customer_cohort_retention(_clean(spark, data_dir, t.ORDERS))
+
+
+def namesake_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.namesake_customers(_clean(spark, data_dir, t.CUSTOMER))

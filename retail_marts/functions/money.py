@@ -114,3 +114,39 @@ def mean_cents_rounded(c: str | Column) -> Column:
     n = F.count(c_x)
     magnitude = F.call_function("div", F.abs(total) * 2 + n, n * 2)
     return _special(x, (magnitude * F.signum(total)).cast("double") / 100)
+
+
+# --- two-level money sums ----------------------------------------------------
+# A report that first totals lines per order and then totals orders per
+# customer (or state) keeps the exact decimal part and the NaN / infinity
+# flags separately, so the second level is as exact as summing the lines.
+
+def money_parts(c: str | Column, prefix: str = "m") -> list[Column]:
+    """Aggregates: exact decimal sum of the finite values and the special-value flags."""
+    x = _col(c)
+    return [exact_sum(x).alias(f"{prefix}_exact"),
+            F.bool_or(F.isnan(x)).alias(f"{prefix}_nan"),
+            F.bool_or(x == _pos_inf()).alias(f"{prefix}_pos"),
+            F.bool_or(x == _neg_inf()).alias(f"{prefix}_neg")]
+
+
+def merge_money_parts(prefix: str = "m") -> list[Column]:
+    """Aggregates combining :func:`money_parts` columns of several rows."""
+    return [F.sum(f"{prefix}_exact").cast(EXACT).alias(f"{prefix}_exact"),
+            F.bool_or(f"{prefix}_nan").alias(f"{prefix}_nan"),
+            F.bool_or(f"{prefix}_pos").alias(f"{prefix}_pos"),
+            F.bool_or(f"{prefix}_neg").alias(f"{prefix}_neg")]
+
+
+def finish_money(prefix: str = "m", scale: int | None = 2) -> Column:
+    """Row expression: the money value of :func:`money_parts` columns.
+
+    ``scale=None`` leaves the exact sum unrounded (converted to double).
+    """
+    exact = F.col(f"{prefix}_exact")
+    value = (F.round(exact, scale) if scale is not None else exact).cast("double")
+    nan, pos, neg = (F.coalesce(F.col(f"{prefix}_{k}"), F.lit(False)) for k in ("nan", "pos", "neg"))
+    return (F.when(nan | (pos & neg), _nan())
+             .when(pos, _pos_inf())
+             .when(neg, _neg_inf())
+             .otherwise(value))

@@ -11,19 +11,21 @@ SALES_LINE_COLUMNS = [
 ]
 
 
-def product_dimension(products: DataFrame, categories: DataFrame) -> DataFrame:
+def product_dimension(products: DataFrame, categories: DataFrame,
+                      extra_category_columns: tuple[str, ...] = ()) -> DataFrame:
     """Products with their category rows: one row per matching pair.
 
     Both sides are small next to the order lines; joining them first means
     the large line table meets a single dimension in one join.
     """
     p = products.select(F.col("product_id"), F.col("product_category_id"))
-    c = categories.select(F.col("category_id"), F.col("category_name"))
+    c = categories.select(F.col("category_id"), F.col("category_name"), *extra_category_columns)
     return p.join(c, p.product_category_id == c.category_id, "inner").drop("product_category_id")
 
 
 def sales_lines(order_items: DataFrame, orders: DataFrame, products: DataFrame,
-                categories: DataFrame, extra_order_columns: tuple[str, ...] = ()) -> DataFrame:
+                categories: DataFrame, extra_order_columns: tuple[str, ...] = (),
+                extra_category_columns: tuple[str, ...] = ()) -> DataFrame:
     """Inner join of order lines to orders, products and categories.
 
     Repeated keys multiply rows and unmatched lines drop. Only the columns
@@ -36,7 +38,7 @@ def sales_lines(order_items: DataFrame, orders: DataFrame, products: DataFrame,
         "order_item_id", "order_item_order_id", "order_item_product_id",
         "order_item_quantity", "order_item_subtotal")
     o = orders.select("order_id", "order_date", "order_status", *extra_order_columns)
-    dim = product_dimension(products, categories)
+    dim = product_dimension(products, categories, extra_category_columns)
     joined = (li.join(o, li.order_item_order_id == o.order_id, "inner")
                 .join(dim, li.order_item_product_id == dim.product_id, "inner"))
-    return joined.select(*SALES_LINE_COLUMNS, *extra_order_columns)
+    return joined.select(*SALES_LINE_COLUMNS, *extra_order_columns, *extra_category_columns)

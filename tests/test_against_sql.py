@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from retail_marts import catalog
-from retail_marts.plans import report_sql
+from retail_marts.plans import analytics_sql, report_sql
 
 RAW_TABLES = ["departments", "categories", "products", "customers", "shop_orders", "order_items",
               "landing_lines"]
@@ -38,7 +38,7 @@ PAIRS = {
     "overwrite_with_schema_check": report_sql.OVERWRITE_WITH_SCHEMA_CHECK_SQL,
     "overwrite_replacing_schema": report_sql.OVERWRITE_REPLACING_SCHEMA_SQL,
 }
-PAIRS.update(getattr(report_sql, "EXTRA_PAIRS", {}))
+PAIRS.update(analytics_sql.ANALYTICS_SQL)
 
 
 def norm(v):
