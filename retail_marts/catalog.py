@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from . import jobs
 from . import tables as t
-from .operators import joins, quality
-from .plans import analytics, reports
+from .operators import joins, merge, quality
+from .plans import analytics, landing_checks, reports
 from .session import new_work_dir
 from .sources import raw
 from .sources.lake import SchemaMismatchError, overwrite_table, read_table
-from .sources.landing import read_restored, restore_files
+from .sources.landing import parse_landed, read_restored, restore_files
 
 
 def _clean(spark: SparkSession, data_dir: str, spec: t.TableSpec) -> DataFrame:
@@ -312,3 +312,58 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def namesake_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.namesake_customers(_clean(spark, data_dir, t.CUSTOMER))
+
+
+# --- landed deliveries ------------------------------------------------------
+
+def _landed(spark: SparkSession, data_dir: str, spec: t.TableSpec, clean: bool = True) -> DataFrame:
+    """Parsed landed rows of one entity with file, line and arrival time."""
+    parsed = parse_landed(raw.load_landing(spark, data_dir), spec)
+    return quality.clean(parsed, spec) if clean else parsed
+
+
+def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing_checks.file_audit(raw.load_landing(spark, data_dir), list(t.ALL))
+
+
+def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing_checks.resent_files(raw.load_landing(spark, data_dir))
+
+
+def landing_reject_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders = landing_checks.reject_lines(_landed(spark, data_dir, t.ORDERS, clean=False), t.ORDERS)
+    items = landing_checks.reject_lines(_landed(spark, data_dir, t.ORDER_ITEMS, clean=False),
+                                        t.ORDER_ITEMS)
+    return orders.unionByName(items)
+
+
+def upsert_orders_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.upsert_latest(_clean(spark, data_dir, t.ORDERS),
+                               _landed(spark, data_dir, t.ORDERS), t.ORDERS.key)
+
+
+def upsert_customers_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.upsert_latest(_clean(spark, data_dir, t.CUSTOMER),
+                               _landed(spark, data_dir, t.CUSTOMER), t.CUSTOMER.key)
+
+
+def upsert_products_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.upsert_latest(_clean(spark, data_dir, t.PRODUCTS),
+                               _landed(spark, data_dir, t.PRODUCTS), t.PRODUCTS.key)
+
+
+def customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.scd2_history(_clean(spark, data_dir, t.CUSTOMER),
+                              _landed(spark, data_dir, t.CUSTOMER), t.CUSTOMER.key)
+
+
+def quarterly_category_revenue_with_landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarterly report after merging landed orders, lines and products into silver."""
+    orders = upsert_orders_from_landing(spark, data_dir)
+    products = upsert_products_from_landing(spark, data_dir)
+    first_lines = merge.pick_version(_landed(spark, data_dir, t.ORDER_ITEMS), t.ORDER_ITEMS.key,
+                                     t.ORDER_ITEMS.columns, latest=False)
+    lines = _clean(spark, data_dir, t.ORDER_ITEMS).unionByName(
+        first_lines.select(*t.ORDER_ITEMS.columns))
+    sales = joins.sales_lines(lines, orders, products, _clean(spark, data_dir, t.CATEGORIES))
+    return reports.quarterly_category_revenue(sales)
