@@ -16,6 +16,7 @@ from .operators import joins, merge, quality
 from .plans import analytics, landing_checks, reports
 from .session import new_work_dir
 from .sources import raw
+from .streaming import jobs as stream_jobs
 from .sources.lake import SchemaMismatchError, overwrite_table, read_table
 from .sources.landing import parse_landed, read_restored, restore_files
 
@@ -367,3 +368,58 @@ def quarterly_category_revenue_with_landed(spark: SparkSession, data_dir: str) -
         first_lines.select(*t.ORDER_ITEMS.columns))
     sales = joins.sales_lines(lines, orders, products, _clean(spark, data_dir, t.CATEGORIES))
     return reports.quarterly_category_revenue(sales)
+
+
+# --- streams over landed deliveries -----------------------------------------
+# Each replays the landing table in arrival order into a new work folder and
+# runs the stream after every delivery batch, restarting it from its
+# checkpoint each time.
+
+def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.landing_ingest(spark, raw.load_landing(spark, data_dir),
+                                      new_work_dir(spark, "stream-ingest"))
+
+
+def incremental_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables_out = stream_jobs.incremental_bronze(spark, raw.load_landing(spark, data_dir),
+                                                new_work_dir(spark, "incremental-bronze"))
+    return tables_out["order_items"].select(*t.ORDER_ITEMS.columns, "file_name")
+
+
+def stream_hourly_landing_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.hourly_landing_volume(spark, raw.load_landing(spark, data_dir),
+                                             new_work_dir(spark, "stream-hourly"))
+
+
+def stream_first_version_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.first_version_orders(spark, raw.load_landing(spark, data_dir),
+                                            new_work_dir(spark, "stream-first-orders"))
+
+
+def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.order_totals(spark, raw.load_landing(spark, data_dir),
+                                    new_work_dir(spark, "stream-order-totals"))
+
+
+def stream_category_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.category_units(spark, raw.load_landing(spark, data_dir),
+                                      _clean(spark, data_dir, t.PRODUCTS),
+                                      _clean(spark, data_dir, t.CATEGORIES),
+                                      new_work_dir(spark, "stream-category-units"))
+
+
+def stream_late_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.late_order_lines(spark, raw.load_landing(spark, data_dir),
+                                        new_work_dir(spark, "stream-late-orders"))
+
+
+def stream_new_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.new_orders_daily(spark, raw.load_landing(spark, data_dir),
+                                        _clean(spark, data_dir, t.ORDERS),
+                                        new_work_dir(spark, "stream-new-orders"))
+
+
+def stream_daily_revenue_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.daily_revenue_watermarked(spark, raw.load_landing(spark, data_dir),
+                                                 upsert_orders_from_landing(spark, data_dir),
+                                                 new_work_dir(spark, "stream-daily-revenue"))
