@@ -33,6 +33,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create ``path`` and its parents if missing (a stream needs its folder to exist)."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest committed version of the table at ``path``, if any."""
     fs, base = _fs(spark, f"{path.rstrip('/')}/{VERSIONS}")

@@ -21,6 +21,7 @@ from ..functions import money, text
 from ..functions.text import is_blank
 from ..operators import quality
 from . import replay, sinks
+from ..sources.lake import make_dirs
 from ..sources.landing import parse_landed
 from .sources import entity_file_stream, file_manifest, landing_stream
 
@@ -60,7 +61,7 @@ def landing_ingest(spark: SparkSession, landing: DataFrame, work: str, batches:
                     .option("path", out).option("checkpointLocation", f"{work}/_checkpoints/orders")]
 
     replay_and_run(landing.where(F.col("entity") == t.ORDERS.entity), work, batches, start)
-    return spark.read.parquet(out)
+    return spark.read.schema(t.ORDERS.ddl + ", landed_at timestamp").parquet(out)
 
 
 def incremental_bronze(spark: SparkSession, landing: DataFrame, work: str,
@@ -75,6 +76,8 @@ def incremental_bronze(spark: SparkSession, landing: DataFrame, work: str,
     def start(source: str):
         writers = []
         for spec in t.ALL:
+            # An entity may not have delivered anything yet.
+            make_dirs(spark, f"{source}/entity={spec.entity}")
             rows = entity_file_stream(spark, source, spec)
             writers.append(rows.writeStream.format("parquet")
                                .option("path", f"{work}/bronze/{spec.name}")
@@ -82,7 +85,8 @@ def incremental_bronze(spark: SparkSession, landing: DataFrame, work: str,
         return writers
 
     replay_and_run(landing, work, batches, start)
-    return {spec.name: spark.read.parquet(f"{work}/bronze/{spec.name}") for spec in t.ALL}
+    return {spec.name: spark.read.schema(spec.ddl + ", file_name string")
+                            .parquet(f"{work}/bronze/{spec.name}") for spec in t.ALL}
 
 
 def hourly_landing_volume(spark: SparkSession, landing: DataFrame, work: str,
@@ -204,7 +208,8 @@ def late_order_lines(spark: SparkSession, landing: DataFrame, work: str, batches
 
     replay_and_run(landing.where(F.col("entity") == t.ORDERS.entity), work, batches, start,
                    as_files=False)
-    return spark.read.parquet(out)
+    return spark.read.schema("order_id long, order_date date, landed_at timestamp, "
+                             "file_name string, days_late int").parquet(out)
 
 
 def new_orders_daily(spark: SparkSession, landing: DataFrame, known_orders: DataFrame,
@@ -255,4 +260,4 @@ def daily_revenue_watermarked(spark: SparkSession, landing: DataFrame, orders: D
 
     replay_and_run(landing.where(F.col("entity") == t.ORDER_ITEMS.entity), work, batches, start,
                    as_files=False)
-    return spark.read.parquet(out)
+    return spark.read.schema("order_date date, lines long, revenue double").parquet(out)
