@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from . import jobs
 from . import tables as t
 from .operators import joins, merge, quality
-from .plans import analytics, landing_checks, reports
+from .plans import analytics, estimates, landing_checks, models, reports
 from .session import new_work_dir
 from .sources import raw
 from .streaming import jobs as stream_jobs
@@ -423,3 +423,46 @@ def stream_daily_revenue_watermarked(spark: SparkSession, data_dir: str) -> Data
     return stream_jobs.daily_revenue_watermarked(spark, raw.load_landing(spark, data_dir),
                                                  upsert_orders_from_landing(spark, data_dir),
                                                  new_work_dir(spark, "stream-daily-revenue"))
+
+
+# --- estimates --------------------------------------------------------------
+
+def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_customers_monthly(_clean(spark, data_dir, t.ORDERS))
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_order_value_quantiles(
+        reports.order_sales(_sales(spark, data_dir), sort=False))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.heavy_hitter_products(_clean(spark, data_dir, t.ORDER_ITEMS))
+
+
+# --- models -----------------------------------------------------------------
+
+def cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellation probability of every 2024 order, from a model fit on 2021-2023."""
+    work = new_work_dir(spark, "cancellation-model")
+    scores, auc = models.cancellation_model(_clean(spark, data_dir, t.ORDERS),
+                                            _clean(spark, data_dir, t.ORDER_ITEMS),
+                                            model_path=f"{work}/model")
+    spark.createDataFrame([("areaUnderROC", float(auc))], "metric string, value double") \
+         .write.mode("overwrite").parquet(f"{work}/metrics")
+    return scores
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_segments(_clean(spark, data_dir, t.ORDERS),
+                                    _clean(spark, data_dir, t.ORDER_ITEMS),
+                                    _clean(spark, data_dir, t.CUSTOMER))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.product_recommendations(_clean(spark, data_dir, t.ORDERS),
+                                          _clean(spark, data_dir, t.ORDER_ITEMS))
+
+
+def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.monthly_revenue_forecast(_sales(spark, data_dir))
