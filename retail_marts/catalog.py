@@ -466,3 +466,8 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.monthly_revenue_forecast(_sales(spark, data_dir))
+
+
+def order_total_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose line total differs from their joined sales total."""
+    return analytics.order_total_gap(_clean(spark, data_dir, t.ORDER_ITEMS), _sales(spark, data_dir))

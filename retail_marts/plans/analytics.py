@@ -269,3 +269,25 @@ def namesake_customers(customers: DataFrame) -> DataFrame:
     return (customers.groupBy(text.full_name().alias("FULL_NAME"))
                      .agg(F.count_distinct("customer_id").alias("customers"))
                      .where(F.col("customers") >= 2))
+
+
+def order_total_gap(order_items: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per order: the line total, the total over joined sales lines, and the gap.
+
+    The average order value reports use the joined total, the large
+    cancelled orders report the line total; the gap is the revenue of lines
+    whose order, product or category did not survive cleaning. Orders whose
+    totals agree are left out. Both totals are exact sums rounded to cents.
+    """
+    lines = (order_items.groupBy(F.col("order_item_order_id").alias("order_id"))
+                        .agg(money.money_sum("order_item_subtotal").alias("line_total"),
+                             money.exact_sum("order_item_subtotal").alias("_le")))
+    joined = (sales.groupBy(F.col("order_id").alias("j_order_id"))
+                   .agg(money.money_sum("order_item_subtotal").alias("joined_total"),
+                        money.exact_sum("order_item_subtotal").alias("_je")))
+    both = lines.join(joined, lines.order_id == joined.j_order_id, "left")
+    gap = F.coalesce(F.col("_le"), F.lit(0)) - F.coalesce(F.col("_je"), F.lit(0))
+    return (both.select("order_id", "line_total",
+                        F.coalesce(F.col("joined_total"), F.lit(0.0)).alias("joined_total"),
+                        F.round(gap, 2).cast("double").alias("gap"))
+                .where(F.col("gap") != 0))

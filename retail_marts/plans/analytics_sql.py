@@ -274,3 +274,17 @@ ANALYTICS_SQL = {
     "silver_reject_counts": SILVER_REJECT_COUNTS_SQL,
     "silver_quarantine": SILVER_QUARANTINE_SQL,
 }
+
+ORDER_TOTAL_GAP_SQL = _with(SALES) + f""",
+l AS (SELECT order_item_order_id AS order_id, {money_sum_sql('order_item_subtotal')} AS line_total,
+             {_exact('order_item_subtotal')} AS le
+      FROM clean_order_items GROUP BY 1),
+j AS (SELECT order_id, {money_sum_sql('order_item_subtotal')} AS joined_total,
+             {_exact('order_item_subtotal')} AS je
+      FROM sales GROUP BY 1)
+SELECT l.order_id, l.line_total, coalesce(j.joined_total, 0.0) AS joined_total,
+       CAST(round(coalesce(l.le, 0) - coalesce(j.je, 0), 2) AS DOUBLE) AS gap
+FROM l LEFT JOIN j ON j.order_id = l.order_id
+WHERE round(coalesce(l.le, 0) - coalesce(j.je, 0), 2) <> 0"""
+
+ANALYTICS_SQL["order_total_gap"] = ORDER_TOTAL_GAP_SQL
