@@ -25,6 +25,15 @@ def _clean(spark: SparkSession, data_dir: str, spec: t.TableSpec) -> DataFrame:
     return quality.clean(raw.load_raw(spark, data_dir, spec), spec)
 
 
+def _dated_and_dim(spark: SparkSession, data_dir: str,
+                   raw_categories: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Cleaned lines joined to their orders, and the product dimension."""
+    categories = (raw.load_raw(spark, data_dir, t.CATEGORIES) if raw_categories
+                  else _clean(spark, data_dir, t.CATEGORIES))
+    dated = joins.dated_lines(_clean(spark, data_dir, t.ORDER_ITEMS), _clean(spark, data_dir, t.ORDERS))
+    return dated, joins.product_dimension(_clean(spark, data_dir, t.PRODUCTS), categories)
+
+
 def _sales(spark: SparkSession, data_dir: str, raw_categories: bool = False) -> DataFrame:
     categories = (raw.load_raw(spark, data_dir, t.CATEGORIES) if raw_categories
                   else _clean(spark, data_dir, t.CATEGORIES))
@@ -82,27 +91,31 @@ def orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_category_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_category_units(_sales(spark, data_dir))
+    return reports.monthly_category_units_from(*_dated_and_dim(spark, data_dir))
+
+
+def _order_sales(spark: SparkSession, data_dir: str, sort: bool = False) -> DataFrame:
+    return reports.order_sales_from(*_dated_and_dim(spark, data_dir), sort=sort)
 
 
 def order_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.order_sales(_sales(spark, data_dir))
+    return _order_sales(spark, data_dir, sort=True)
 
 
 def avg_order_value_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.avg_order_value_daily(reports.order_sales(_sales(spark, data_dir), sort=False))
+    return reports.avg_order_value_daily(_order_sales(spark, data_dir))
 
 
 def avg_order_value_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.avg_order_value_monthly(reports.order_sales(_sales(spark, data_dir), sort=False))
+    return reports.avg_order_value_monthly(_order_sales(spark, data_dir))
 
 
 def avg_order_value_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.avg_order_value_yearly(reports.order_sales(_sales(spark, data_dir), sort=False))
+    return reports.avg_order_value_yearly(_order_sales(spark, data_dir))
 
 
 def avg_order_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.avg_order_value_rollup(reports.order_sales(_sales(spark, data_dir), sort=False))
+    return reports.avg_order_value_rollup(_order_sales(spark, data_dir))
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,12 +128,13 @@ def large_canceled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarterly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.quarterly_category_revenue(_sales(spark, data_dir))
+    return reports.quarterly_category_revenue_from(*_dated_and_dim(spark, data_dir))
 
 
 def quarterly_category_revenue_raw_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly report with uncleaned categories, as the original layer stored it."""
-    return reports.quarterly_category_revenue(_sales(spark, data_dir, raw_categories=True))
+    return reports.quarterly_category_revenue_from(
+        *_dated_and_dim(spark, data_dir, raw_categories=True))
 
 
 # --- ingestion and layer jobs -----------------------------------------------
@@ -219,9 +233,8 @@ def overwrite_with_schema_check(spark: SparkSession, data_dir: str) -> DataFrame
 def overwrite_replacing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store order_sales, then replace rows and schema with monthly_category_units."""
     path = f"{new_work_dir(spark, 'replacing-overwrite')}/report"
-    sales = _sales(spark, data_dir)
-    overwrite_table(reports.order_sales(sales, sort=False), path, replace_schema=True)
-    overwrite_table(reports.monthly_category_units(sales), path, replace_schema=True)
+    overwrite_table(_order_sales(spark, data_dir), path, replace_schema=True)
+    overwrite_table(monthly_category_units(spark, data_dir), path, replace_schema=True)
     return read_table(spark, path)
 
 
@@ -295,12 +308,11 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_revenue_trailing_30d(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.daily_revenue_trailing_30d(reports.order_sales(_sales(spark, data_dir), sort=False))
+    return analytics.daily_revenue_trailing_30d(_order_sales(spark, data_dir))
 
 
 def category_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    units = reports.monthly_category_units(_sales(spark, data_dir))
-    return analytics.category_month_over_month(units)
+    return analytics.category_month_over_month(monthly_category_units(spark, data_dir))
 
 
 def basket_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,8 +378,8 @@ def quarterly_category_revenue_with_landed(spark: SparkSession, data_dir: str) -
                                      t.ORDER_ITEMS.columns, latest=False)
     lines = _clean(spark, data_dir, t.ORDER_ITEMS).unionByName(
         first_lines.select(*t.ORDER_ITEMS.columns))
-    sales = joins.sales_lines(lines, orders, products, _clean(spark, data_dir, t.CATEGORIES))
-    return reports.quarterly_category_revenue(sales)
+    dim = joins.product_dimension(products, _clean(spark, data_dir, t.CATEGORIES))
+    return reports.quarterly_category_revenue_from(joins.dated_lines(lines, orders), dim)
 
 
 # --- streams over landed deliveries -----------------------------------------
@@ -432,8 +444,7 @@ def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> Dat
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return estimates.approx_order_value_quantiles(
-        reports.order_sales(_sales(spark, data_dir), sort=False))
+    return estimates.approx_order_value_quantiles(_order_sales(spark, data_dir))
 
 
 def approx_heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,3 +42,24 @@ def sales_lines(order_items: DataFrame, orders: DataFrame, products: DataFrame,
     joined = (li.join(o, li.order_item_order_id == o.order_id, "inner")
                 .join(dim, li.order_item_product_id == dim.product_id, "inner"))
     return joined.select(*SALES_LINE_COLUMNS, *extra_order_columns, *extra_category_columns)
+
+
+def dated_lines(order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order lines joined to their orders: the one large join of the reports.
+
+    Carries only what the reports need (order id, date, status, product,
+    quantity, subtotal). Repeated orders rows multiply their lines.
+    """
+    li = order_items.select("order_item_order_id", "order_item_product_id",
+                            "order_item_quantity", "order_item_subtotal")
+    o = orders.select("order_id", "order_date", "order_status")
+    return (li.join(o, li.order_item_order_id == o.order_id, "inner")
+              .select("order_id", "order_date", "order_status",
+                      F.col("order_item_product_id").alias("product_id"),
+                      "order_item_quantity", "order_item_subtotal"))
+
+
+def product_multiplicity(dim: DataFrame) -> DataFrame:
+    """How many product-dimension rows each product id matches (repeated ids count twice)."""
+    return dim.groupBy(F.col("product_id").alias("mp_product_id")).agg(
+        F.count(F.lit(1)).alias("multiplicity"))

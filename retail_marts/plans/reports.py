@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import dates, money, text
+from ..operators import joins
 
 
 def orders_per_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -30,13 +31,74 @@ def orders_per_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def monthly_category_units(sales: DataFrame) -> DataFrame:
-    """Units per ``yyyyMM`` period and upper-cased category name."""
+    """Units per ``yyyyMM`` period and upper-cased category name, from sales lines."""
     return (sales.groupBy(dates.period("order_date").alias("PERIOD"),
                           text.category_label().alias("CATEGORY_NAME"))
                  .agg(F.sum("order_item_quantity").cast("long").alias("Q_ITEM"))
                  .orderBy("PERIOD"))
 
 
+def _per_product(dated: DataFrame, keys: list) -> DataFrame:
+    """Dated lines summed per time key and product: units and exact money parts.
+
+    The sum runs map-side first, so even a product on a tenth of all lines
+    leaves each task as one row per key.
+    """
+    return (dated.groupBy(*keys, "product_id")
+                 .agg(F.sum("order_item_quantity").alias("units"),
+                      *money.money_parts("order_item_subtotal")))
+
+
+def _per_category(per_product: DataFrame, dim: DataFrame, keys: list[str]) -> DataFrame:
+    """Attach categories to per-product sums and re-sum per upper-cased category.
+
+    The join input is one row per time key and product instead of one per
+    line, so the line table is never shuffled on the product id.
+    """
+    joined = per_product.join(dim.withColumnRenamed("product_id", "dim_product_id"),
+                              F.col("product_id") == F.col("dim_product_id"), "inner")
+    return (joined.groupBy(*keys, text.category_label().alias("CATEGORY_NAME"))
+                  .agg(F.sum("units").alias("units"), *money.merge_money_parts()))
+
+
+def monthly_category_units_from(dated: DataFrame, dim: DataFrame) -> DataFrame:
+    """Monthly units per category, aggregating lines per product before the product join."""
+    per = _per_product(dated, [dates.period("order_date").alias("PERIOD")])
+    return (_per_category(per, dim, ["PERIOD"])
+            .select("PERIOD", "CATEGORY_NAME", F.col("units").cast("long").alias("Q_ITEM"))
+            .orderBy("PERIOD"))
+
+
+def quarterly_category_revenue_from(dated: DataFrame, dim: DataFrame) -> DataFrame:
+    """Quarterly revenue per category, aggregating lines per product before the product join."""
+    per = _per_product(dated, [F.year("order_date").alias("YEAR"),
+                               F.quarter("order_date").alias("TRIMESTER")])
+    return (_per_category(per, dim, ["YEAR", "TRIMESTER"])
+            .select("YEAR", "TRIMESTER", "CATEGORY_NAME", money.finish_money().alias("TOTAL")))
+
+
+def order_sales_from(dated: DataFrame, dim: DataFrame, sort: bool = True) -> DataFrame:
+    """Order totals over lines whose product and category survive, per order date.
+
+    Each line counts once per matching product-dimension row; the
+    per-product multiplicity table (one narrow row per product) says how
+    many, so the lines meet a table of ids and counts rather than the
+    product and category rows.
+    """
+    mult = joins.product_multiplicity(dim)
+    matched = dated.join(mult, F.col("product_id") == F.col("mp_product_id"), "inner")
+    # A product id held by several dimension rows repeats its lines, as the join would.
+    weighted = matched.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("multiplicity"))))
+    df = (weighted.groupBy("order_date", F.col("order_id").alias("ORDER_ID"))
+                  .agg(money.money_sum("order_item_subtotal").alias("SUBTOTAL"))
+                  .select("order_date",
+                          dates.year_text("order_date").alias("YEAR"),
+                          dates.month_text("order_date").alias("MONTH"),
+                          dates.day_text("order_date").alias("DAY"),
+                          "ORDER_ID", "SUBTOTAL"))
+    return df.orderBy(F.col("order_date").desc()) if sort else df
+
+
 def order_sales(sales: DataFrame, sort: bool = True) -> DataFrame:
     """Each order's joined line total per order date, rounded to cents.
 
