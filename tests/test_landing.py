@@ -45,6 +45,7 @@ def test_reject_lines(landing):
 
 
 def test_upsert_orders_latest_version_wins(spark, landing):
+    # Made-up silver orders: order 1 twice, and order 7, which no file changes.
     current = spark.createDataFrame(
         [(1, dt.date(2024, 11, 20), 10, "PENDING"), (1, dt.date(2024, 11, 20), 10, "PENDING"),
          (7, dt.date(2024, 1, 1), 13, "COMPLETE"), (7, dt.date(2024, 1, 1), 13, "COMPLETE")],
@@ -69,6 +70,7 @@ def test_upsert_orders_latest_version_wins(spark, landing):
 
 
 def test_customer_history(spark, landing):
+    # Made-up customers; the emails and passwords are not real.
     snapshot = spark.createDataFrame(
         [(10, "Ana", "Ruiz", "a@example.com", "x", "1 Main St", "Lima", "LI", "00725"),
          (10, "Ana", "Ruiz", "a@example.com", "x", "1 Main St", "Lima", "LI", "00725"),
