@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from . import jobs
 from . import tables as t
 from .operators import joins, merge, quality
-from .plans import analytics, estimates, landing_checks, models, reports
+from .plans import analytics, estimates, landing_checks, models, reports, steps
 from .session import new_work_dir
 from .sources import raw
 from .streaming import jobs as stream_jobs
@@ -482,3 +482,153 @@ def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_total_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose line total differs from their joined sales total."""
     return analytics.order_total_gap(_clean(spark, data_dir, t.ORDER_ITEMS), _sales(spark, data_dir))
+
+
+# --- single relational steps ------------------------------------------------
+
+def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.project_columns(_clean(spark, data_dir, t.ORDERS))
+
+
+def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.rename_columns(_clean(spark, data_dir, t.ORDER_ITEMS))
+
+
+def qualified_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.qualified_columns(_clean(spark, data_dir, t.ORDERS), _clean(spark, data_dir, t.CUSTOMER))
+
+
+def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.filter_not_null(_clean(spark, data_dir, t.CUSTOMER))
+
+
+def filter_greater_than(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.filter_greater_than(_clean(spark, data_dir, t.ORDER_ITEMS))
+
+
+def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.filter_equals(_clean(spark, data_dir, t.ORDERS))
+
+
+def filter_conjunction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.filter_conjunction(_clean(spark, data_dir, t.ORDER_ITEMS))
+
+
+def join_orders_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.join_orders_customer(_clean(spark, data_dir, t.ORDERS),
+                                      _clean(spark, data_dir, t.CUSTOMER))
+
+
+def join_totals_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.join_totals_orders(_clean(spark, data_dir, t.ORDER_ITEMS),
+                                    _clean(spark, data_dir, t.ORDERS))
+
+
+def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.group_count(_clean(spark, data_dir, t.ORDERS))
+
+
+def group_sum_int(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.group_sum_int(_clean(spark, data_dir, t.ORDER_ITEMS))
+
+
+def group_sum_double(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.group_sum_double(_clean(spark, data_dir, t.ORDER_ITEMS))
+
+
+def group_by_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.group_by_expression(_clean(spark, data_dir, t.ORDERS))
+
+
+def group_avg_of_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.group_avg_of_sums(_clean(spark, data_dir, t.ORDER_ITEMS),
+                                   _clean(spark, data_dir, t.ORDERS))
+
+
+def sort_desc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.sort_desc(_clean(spark, data_dir, t.ORDER_ITEMS))
+
+
+def sort_asc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.sort_asc(_clean(spark, data_dir, t.ORDERS))
+
+
+def sort_multi_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.sort_multi_key(_clean(spark, data_dir, t.ORDERS))
+
+
+def fn_concat_ws(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.fn_concat_ws(_clean(spark, data_dir, t.CUSTOMER))
+
+
+def fn_upper(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.fn_upper(_clean(spark, data_dir, t.CATEGORIES))
+
+
+def fn_date_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.fn_date_format(_clean(spark, data_dir, t.ORDERS))
+
+
+def fn_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.fn_year(_clean(spark, data_dir, t.ORDERS))
+
+
+def fn_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.fn_quarter(_clean(spark, data_dir, t.ORDERS))
+
+
+def fn_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.fn_round(_clean(spark, data_dir, t.ORDER_ITEMS))
+
+
+# --- reads and writes -------------------------------------------------------
+
+def csv_scan_comma(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed read of the comma-separated categories files delivered in the landing table."""
+    _, source = _restored_landing(spark, data_dir, "csv-comma", t.CATEGORIES.entity)
+    return read_restored(spark, source, t.CATEGORIES)
+
+
+def csv_scan_pipe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed read of the pipe-separated order files delivered in the landing table."""
+    _, source = _restored_landing(spark, data_dir, "csv-pipe", t.ORDERS.entity)
+    return read_restored(spark, source, t.ORDERS)
+
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean orders as a lake table and read its current version back."""
+    path = f"{new_work_dir(spark, 'table-scan')}/orders"
+    overwrite_table(_clean(spark, data_dir, t.ORDERS), path)
+    return read_table(spark, path)
+
+
+def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean products, then replace them with those priced over 100."""
+    from pyspark.sql import functions as F
+
+    path = f"{new_work_dir(spark, 'table-overwrite')}/products"
+    products = _clean(spark, data_dir, t.PRODUCTS)
+    overwrite_table(products, path)
+    overwrite_table(products.where(F.col("product_price") > 100), path)
+    return read_table(spark, path)
+
+
+def table_overwrite_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store order totals, then replace rows and schema with the quarterly report."""
+    path = f"{new_work_dir(spark, 'table-overwrite-schema')}/report"
+    overwrite_table(order_totals(spark, data_dir), path, replace_schema=True)
+    overwrite_table(quarterly_category_revenue(spark, data_dir), path, replace_schema=True)
+    return read_table(spark, path)
+
+
+def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the clean categories to a lake's silver layer (no database configured)."""
+    lake = jobs.Lake(f"{new_work_dir(spark, 'publish')}/lake")
+    return jobs.publish(_clean(spark, data_dir, t.CATEGORIES), lake, "silver", "categories")
+
+
+def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly units per category written as SQL over views of the clean tables."""
+    names = {"order_items": t.ORDER_ITEMS, "orders": t.ORDERS, "products": t.PRODUCTS,
+             "categories": t.CATEGORIES}
+    return steps.sql_over_views(spark, {n: _clean(spark, data_dir, s) for n, s in names.items()})

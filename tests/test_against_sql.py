@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from retail_marts import catalog
-from retail_marts.plans import analytics_sql, report_sql
+from retail_marts.plans import analytics_sql, report_sql, steps_sql
 
 RAW_TABLES = ["departments", "categories", "products", "customers", "shop_orders", "order_items",
               "landing_lines"]
@@ -39,6 +39,7 @@ PAIRS = {
     "overwrite_replacing_schema": report_sql.OVERWRITE_REPLACING_SCHEMA_SQL,
 }
 PAIRS.update(analytics_sql.ANALYTICS_SQL)
+PAIRS.update(steps_sql.STEPS_SQL)
 
 
 def norm(v):
