@@ -141,3 +141,95 @@ def test_first_version_stream(spark, odd, landing):
             first[row[0]] = (rank, row + (meta["landed_at"],))
     got = catalog.stream_first_version_orders(spark, odd).collect()
     assert Counter(tuple(r) for r in got) == Counter(v[1] for v in first.values())
+
+
+def first_items(landing):
+    first = {}
+    for row, meta in parsed_landed(landing, t.ORDER_ITEMS):
+        if not passes(t.ORDER_ITEMS, row):
+            continue
+        rank = (meta["landed_at"], meta["file_name"], meta["line_number"])
+        if row[0] not in first or rank < first[row[0]][0]:
+            first[row[0]] = (rank, row)
+    return [v[1] for v in first.values()]
+
+
+def test_stream_order_totals(spark, odd, landing):
+    acc = defaultdict(lambda: [0, 0, []])
+    for row in first_items(landing):
+        a = acc[row[1]]
+        a[0] += 1
+        a[1] += row[3]
+        a[2].append(row[4])
+    got = {r.order_id: (r.lines, r.units, r.total) for r in catalog.stream_order_totals(spark, odd).collect()}
+    assert set(got) == set(acc)
+    for oid, (lines, units, subs) in acc.items():
+        g = got[oid]
+        assert g[:2] == (lines, units)
+        if any(math.isnan(s) for s in subs):
+            assert math.isnan(g[2])
+        elif any(math.isinf(s) for s in subs):
+            assert g[2] == math.inf
+        else:
+            from decimal import Decimal
+            assert g[2] == float(sum(Decimal(repr(s)) for s in subs))
+
+
+def test_stream_category_units(spark, odd, landing):
+    products = [r for r in snapshot(odd, t.PRODUCTS)]
+    cats = [r for r in snapshot(odd, t.CATEGORIES)]
+    acc = defaultdict(lambda: [0, 0])
+    for row in first_items(landing):
+        for p in products:
+            if p[0] != row[2]:
+                continue
+            for c in cats:
+                if c[0] == p[1]:
+                    key = c[2].upper() if c[2] is not None else None
+                    acc[key][0] += row[3]
+                    acc[key][1] += 1
+    got = {r.CATEGORY_NAME: (r.units, r.lines) for r in catalog.stream_category_units(spark, odd).collect()}
+    # Python's upper() folds sharp s to SS like Spark's.
+    assert got == {k: tuple(v) for k, v in acc.items()}
+
+
+def test_stream_new_and_late_orders(spark, odd, landing):
+    known = {r[0] for r in snapshot(odd, t.ORDERS)}
+    new = defaultdict(set)
+    late = Counter()
+    for row, meta in parsed_landed(landing, t.ORDERS):
+        if not passes(t.ORDERS, row):
+            continue
+        if row[0] not in known:
+            new[row[1]].add(row[0])
+        days = (meta["landed_at"].date() - row[1]).days
+        if days > 7:
+            late[(row[0], row[1], meta["landed_at"], meta["file_name"], days)] += 1
+    got_new = {r.order_date: r.orders for r in catalog.stream_new_orders_daily(spark, odd).collect()}
+    assert got_new == {d: len(ids) for d, ids in new.items()}
+    got_late = Counter(tuple(r) for r in catalog.stream_late_order_lines(spark, odd).collect())
+    assert got_late == late
+
+
+def test_stream_hourly_volume(spark, odd, landing):
+    acc = defaultdict(lambda: [0, set()])
+    for r in landing:
+        if re.fullmatch(r"\s*", r["line"]):
+            continue
+        hour = r["landed_at"].replace(minute=0, second=0, microsecond=0)
+        acc[(r["entity"], hour)][0] += 1
+        acc[(r["entity"], hour)][1].add(r["file_name"])
+    got = {(r.entity, r.window_start): (r.lines, r.files)
+           for r in catalog.stream_hourly_landing_volume(spark, odd).collect()}
+    assert got == {k: (v[0], len(v[1])) for k, v in acc.items()}
+
+
+def test_stream_ingest_and_incremental_bronze(spark, odd, landing):
+    expected = Counter()
+    for row, meta in parsed_landed(landing, t.ORDERS):
+        expected[norm(row + (meta["landed_at"],))] += 1
+    got = Counter(norm(tuple(r)) for r in catalog.stream_landing_ingest(spark, odd).collect())
+    assert got == expected
+    items = Counter(norm(row + (meta["file_name"],)) for row, meta in parsed_landed(landing, t.ORDER_ITEMS))
+    got_items = Counter(norm(tuple(r)) for r in catalog.incremental_bronze_load(spark, odd).collect())
+    assert got_items == items
