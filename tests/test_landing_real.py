@@ -233,3 +233,75 @@ def test_stream_ingest_and_incremental_bronze(spark, odd, landing):
     items = Counter(norm(row + (meta["file_name"],)) for row, meta in parsed_landed(landing, t.ORDER_ITEMS))
     got_items = Counter(norm(tuple(r)) for r in catalog.incremental_bronze_load(spark, odd).collect())
     assert got_items == items
+
+
+def upserted(odd, landing, spec):
+    latest = {}
+    for row, meta in parsed_landed(landing, spec):
+        if not passes(spec, row):
+            continue
+        rank = (meta["landed_at"], meta["file_name"], meta["line_number"])
+        if row[0] not in latest or rank > latest[row[0]][0]:
+            latest[row[0]] = (rank, row)
+    return [r for r in snapshot(odd, spec) if r[0] not in latest] + [v[1] for v in latest.values()]
+
+
+def test_quarterly_revenue_with_landed(spark, odd, landing):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    orders = defaultdict(list)
+    for o in upserted(odd, landing, t.ORDERS):
+        orders[o[0]].append(o)
+    products = defaultdict(list)
+    for p in upserted(odd, landing, t.PRODUCTS):
+        products[p[0]].append(p)
+    cats = defaultdict(list)
+    for c in snapshot(odd, t.CATEGORIES):
+        cats[c[0]].append(c)
+    lines = snapshot(odd, t.ORDER_ITEMS) + first_items(landing)
+    groups = defaultdict(list)
+    for li in lines:
+        for o in orders.get(li[1], []):
+            for p in products.get(li[2], []):
+                for c in cats.get(p[1], []):
+                    q = (o[1].month - 1) // 3 + 1
+                    groups[(o[1].year, q, c[2].upper())].append(li[4])
+    expected = {}
+    for k, subs in groups.items():
+        if any(math.isnan(s) for s in subs):
+            expected[k] = "NaN"
+        elif any(math.isinf(s) for s in subs):
+            expected[k] = math.inf
+        else:
+            expected[k] = float(sum(Decimal(repr(s)) for s in subs).quantize(
+                Decimal("0.01"), rounding=ROUND_HALF_UP))
+    got = {(r.YEAR, r.TRIMESTER, r.CATEGORY_NAME): ("NaN" if math.isnan(r.TOTAL) else r.TOTAL)
+           for r in catalog.quarterly_category_revenue_with_landed(spark, odd).collect()}
+    assert got == expected
+
+
+def test_customer_history(spark, odd, landing):
+    snap = defaultdict(set)
+    for r in snapshot(odd, t.CUSTOMER):
+        snap[r[0]].add(r)
+    landed = defaultdict(list)
+    for row, meta in parsed_landed(landing, t.CUSTOMER):
+        if passes(t.CUSTOMER, row):
+            landed[row[0]].append(((meta["landed_at"], meta["file_name"], meta["line_number"]), row))
+    expected = Counter()
+    for cid in set(snap) | set(landed):
+        versions = sorted(landed.get(cid, []))
+        kept, prev = [], None
+        for i, (rank, row) in enumerate(versions):
+            repeat = (row == prev) if i > 0 else (row in snap.get(cid, set()))
+            if not repeat:
+                kept.append((rank[0], row))
+            prev = row
+        first_from = kept[0][0] if kept else None
+        for row in snap.get(cid, set()):
+            expected[row + (None, first_from, first_from is None)] += 1
+        for j, (start, row) in enumerate(kept):
+            end = kept[j + 1][0] if j + 1 < len(kept) else None
+            expected[row + (start, end, end is None)] += 1
+    got = Counter(tuple(r) for r in catalog.customer_history_scd2(spark, odd).collect())
+    assert got == expected
