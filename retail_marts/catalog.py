@@ -91,7 +91,8 @@ def orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_category_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_category_units_from(*_dated_and_dim(spark, data_dir))
+    dated, dim = _dated_and_dim(spark, data_dir)
+    return reports.monthly_category_units_from(reports.daily_product_totals(dated), dim)
 
 
 def _order_sales(spark: SparkSession, data_dir: str, sort: bool = False) -> DataFrame:
@@ -128,13 +129,14 @@ def large_canceled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarterly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.quarterly_category_revenue_from(*_dated_and_dim(spark, data_dir))
+    dated, dim = _dated_and_dim(spark, data_dir)
+    return reports.quarterly_category_revenue_from(reports.daily_product_totals(dated), dim)
 
 
 def quarterly_category_revenue_raw_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly report with uncleaned categories, as the original layer stored it."""
-    return reports.quarterly_category_revenue_from(
-        *_dated_and_dim(spark, data_dir, raw_categories=True))
+    dated, dim = _dated_and_dim(spark, data_dir, raw_categories=True)
+    return reports.quarterly_category_revenue_from(reports.daily_product_totals(dated), dim)
 
 
 # --- ingestion and layer jobs -----------------------------------------------
@@ -379,7 +381,8 @@ def quarterly_category_revenue_with_landed(spark: SparkSession, data_dir: str) -
     lines = _clean(spark, data_dir, t.ORDER_ITEMS).unionByName(
         first_lines.select(*t.ORDER_ITEMS.columns))
     dim = joins.product_dimension(products, _clean(spark, data_dir, t.CATEGORIES))
-    return reports.quarterly_category_revenue_from(joins.dated_lines(lines, orders), dim)
+    daily = reports.daily_product_totals(joins.dated_lines(lines, orders))
+    return reports.quarterly_category_revenue_from(daily, dim)
 
 
 # --- streams over landed deliveries -----------------------------------------

@@ -86,23 +86,25 @@ def run_gold(spark: SparkSession, silver: dict[str, DataFrame], lake: Lake,
     """Build and store the seven reports; returns (report_name, row_count).
 
     The one large join, order lines to orders, is evaluated once and
-    checkpointed to the shared folder; the unit, sales and revenue reports
-    all read it and meet the product dimension only after summing per
-    product. The three average reports share one checkpointed order_sales.
+    checkpointed to the shared folder. Per-order totals (for the three
+    average reports) and per-day product totals (for the monthly unit and
+    quarterly revenue reports) are each computed once from it and
+    checkpointed; the product dimension is joined only to those.
     """
     ensure_checkpoint_dir(spark)
     dated = joins.dated_lines(silver["order_items"], silver["orders"]).checkpoint()
     dim = joins.product_dimension(silver["products"], silver["categories"])
     per_order = reports.order_sales_from(dated, dim, sort=False).checkpoint()
+    daily = reports.daily_product_totals(dated).checkpoint()
     built = {
         "orders_per_customer": reports.orders_per_customer(silver["orders"], silver["customer"]),
-        "monthly_category_units": reports.monthly_category_units_from(dated, dim),
+        "monthly_category_units": reports.monthly_category_units_from(daily, dim),
         "avg_order_value_daily": reports.avg_order_value_daily(per_order),
         "avg_order_value_monthly": reports.avg_order_value_monthly(per_order),
         "avg_order_value_yearly": reports.avg_order_value_yearly(per_order),
         "large_canceled_orders": reports.large_canceled_orders(silver["order_items"],
                                                                silver["orders"]),
-        "quarterly_category_revenue": reports.quarterly_category_revenue_from(dated, dim),
+        "quarterly_category_revenue": reports.quarterly_category_revenue_from(daily, dim),
     }
     counts = []
     for report, df in built.items():

@@ -6,7 +6,7 @@ DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import dates, money, text
@@ -38,42 +38,44 @@ def monthly_category_units(sales: DataFrame) -> DataFrame:
                  .orderBy("PERIOD"))
 
 
-def _per_product(dated: DataFrame, keys: list) -> DataFrame:
-    """Dated lines summed per time key and product: units and exact money parts.
+def daily_product_totals(dated: DataFrame) -> DataFrame:
+    """Dated lines summed per order date and product: units and exact money parts.
 
     The sum runs map-side first, so even a product on a tenth of all lines
-    leaves each task as one row per key.
+    leaves each task as one row per day. Monthly and quarterly category
+    reports both regroup this small table instead of the lines.
     """
-    return (dated.groupBy(*keys, "product_id")
+    return (dated.groupBy("order_date", "product_id")
                  .agg(F.sum("order_item_quantity").alias("units"),
                       *money.money_parts("order_item_subtotal")))
 
 
-def _per_category(per_product: DataFrame, dim: DataFrame, keys: list[str]) -> DataFrame:
-    """Attach categories to per-product sums and re-sum per upper-cased category.
+def _per_category(daily: DataFrame, dim: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    """Regroup daily product totals per time key and product, attach categories, re-sum.
 
+    ``keys`` maps each time-key name to its expression over ``order_date``.
     The join input is one row per time key and product instead of one per
     line, so the line table is never shuffled on the product id.
     """
+    per_product = (daily.groupBy(*[e.alias(n) for n, e in keys.items()], "product_id")
+                        .agg(F.sum("units").alias("units"), *money.merge_money_parts()))
     joined = per_product.join(dim.withColumnRenamed("product_id", "dim_product_id"),
                               F.col("product_id") == F.col("dim_product_id"), "inner")
     return (joined.groupBy(*keys, text.category_label().alias("CATEGORY_NAME"))
                   .agg(F.sum("units").alias("units"), *money.merge_money_parts()))
 
 
-def monthly_category_units_from(dated: DataFrame, dim: DataFrame) -> DataFrame:
-    """Monthly units per category, aggregating lines per product before the product join."""
-    per = _per_product(dated, [dates.period("order_date").alias("PERIOD")])
-    return (_per_category(per, dim, ["PERIOD"])
+def monthly_category_units_from(daily: DataFrame, dim: DataFrame) -> DataFrame:
+    """Monthly units per category from daily product totals."""
+    return (_per_category(daily, dim, {"PERIOD": dates.period("order_date")})
             .select("PERIOD", "CATEGORY_NAME", F.col("units").cast("long").alias("Q_ITEM"))
             .orderBy("PERIOD"))
 
 
-def quarterly_category_revenue_from(dated: DataFrame, dim: DataFrame) -> DataFrame:
-    """Quarterly revenue per category, aggregating lines per product before the product join."""
-    per = _per_product(dated, [F.year("order_date").alias("YEAR"),
-                               F.quarter("order_date").alias("TRIMESTER")])
-    return (_per_category(per, dim, ["YEAR", "TRIMESTER"])
+def quarterly_category_revenue_from(daily: DataFrame, dim: DataFrame) -> DataFrame:
+    """Quarterly revenue per category from daily product totals."""
+    keys = {"YEAR": F.year("order_date"), "TRIMESTER": F.quarter("order_date")}
+    return (_per_category(daily, dim, keys)
             .select("YEAR", "TRIMESTER", "CATEGORY_NAME", money.finish_money().alias("TOTAL")))
 
 
