@@ -21,6 +21,7 @@ from ..functions import money, text
 from ..functions.text import is_blank
 from ..operators import quality
 from . import replay, sinks
+from .state import first_versions
 from ..sources.lake import make_dirs
 from ..sources.landing import parse_landed
 from .sources import entity_file_stream, file_manifest, landing_stream
@@ -127,10 +128,16 @@ def _first_version_stream(spark: SparkSession, landing: DataFrame, work: str, ba
     table = f"{work}/{name}_first"
     schema = spec.ddl + ", file_name string, line_number long, landed_at timestamp"
 
+    def write(kept: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(kept, table, batch_id)
+        if then is not None:
+            then(sinks.read_batches(spark, table, schema).where(F.col("batch_id") == batch_id)
+                      .drop("batch_id"), batch_id)
+
     def start(source: str):
-        rows = _clean_stream(spark, source, spec)
-        return [rows.select(*spec.columns, "file_name", "line_number", "landed_at")
-                    .writeStream.foreachBatch(sinks.dedupe_batch_writer(table, spec.key, schema, then))
+        rows = _clean_stream(spark, source, spec).select(
+            *spec.columns, "file_name", "line_number", "landed_at")
+        return [first_versions(rows, spec.key).writeStream.foreachBatch(write)
                     .option("checkpointLocation", f"{work}/_checkpoints/{name}")]
 
     replay_and_run(landing.where(F.col("entity") == spec.entity), work, batches, start,

@@ -2,19 +2,15 @@
 
 Each micro-batch writes into its own ``batch_id=<n>`` folder with overwrite,
 so a batch that is retried after a failure replaces its earlier partial
-output instead of adding to it; readers of earlier batches filter on
-``batch_id < n``. Results are aggregates over all batch folders.
+output instead of adding to it. Results are aggregates over all batch
+folders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.merge import ORDER_COLUMNS
-
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
@@ -25,36 +21,3 @@ def read_batches(spark: SparkSession, table: str, schema: str,
     """Rows of all committed batch folders (optionally only batches before ``before``)."""
     df = spark.read.schema(f"{schema}, batch_id long").parquet(table)
     return df.where(F.col("batch_id") < before) if before is not None else df
-
-
-def first_versions(batch: DataFrame, key: str, seen: DataFrame) -> DataFrame:
-    """Rows of ``batch`` that are the first landed version of a key not ``seen`` before.
-
-    Within the batch the earliest (landed_at, file_name, line_number) wins;
-    keys kept by earlier batches are dropped with an anti join.
-    """
-    rank = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
-    payload = F.struct(*[F.col(c) for c in batch.columns])
-    first = (batch.groupBy(key).agg(F.min_by(payload, rank).alias("_v"))
-                  .select("_v.*"))
-    return first.join(seen.select(F.col(key).alias("_seen")).distinct(),
-                      F.col(key) == F.col("_seen"), "left_anti")
-
-
-def dedupe_batch_writer(table: str, key: str, schema: str,
-                        then: Callable[[DataFrame, int], None] | None = None):
-    """A ``foreachBatch`` function keeping the first landed version per key.
-
-    Kept rows go to ``table``; ``then(kept, batch_id)`` may write derived
-    per-batch results (running totals) from the kept rows.
-    """
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seen = read_batches(spark, table, schema, before=batch_id) if batch_id > 0 else \
-            spark.createDataFrame([], schema)
-        kept = first_versions(batch, key, seen)
-        write_batch(kept, table, batch_id)
-        if then is not None:
-            then(read_batches(spark, table, schema).where(F.col("batch_id") == batch_id)
-                 .drop("batch_id"), batch_id)
-    return run
