@@ -44,3 +44,9 @@ def index_to_period(index_col: str | Column) -> Column:
     i = _col(index_col)
     return F.concat(F.lpad(F.floor(i / 12).cast("string"), 4, "0"),
                     F.lpad((F.pmod(i, F.lit(12)) + 1).cast("string"), 2, "0"))
+
+
+def utc_date(ts: str | Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / micros_per_day).cast("int"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from .. import tables as t
-from ..functions import money, text
+from ..functions import dates, money, text
 from ..functions.text import is_blank
 from ..operators import quality
 from . import replay, sinks
@@ -207,7 +207,7 @@ def late_order_lines(spark: SparkSession, landing: DataFrame, work: str, batches
 
     def start(source: str):
         rows = _clean_stream(spark, source, t.ORDERS)
-        late = rows.withColumn("days_late", F.datediff(F.to_date("landed_at"), F.col("order_date")))
+        late = rows.withColumn("days_late", F.datediff(dates.utc_date("landed_at"), F.col("order_date")))
         return [late.where(F.col("days_late") > days)
                     .select("order_id", "order_date", "landed_at", "file_name", "days_late")
                     .writeStream.format("parquet").option("path", out)
