@@ -630,3 +630,7 @@ def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     names = {"order_items": t.ORDER_ITEMS, "orders": t.ORDERS, "products": t.PRODUCTS,
              "categories": t.CATEGORIES}
     return steps.sql_over_views(spark, {n: _clean(spark, data_dir, s) for n, s in names.items()})
+
+
+def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.frequent_product_sets(_clean(spark, data_dir, t.ORDER_ITEMS))

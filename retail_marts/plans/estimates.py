@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,3 +55,21 @@ def heavy_hitter_products(order_items: DataFrame, min_share: float = 0.01,
     share = F.col("lines") / F.sum("lines").over(Window.partitionBy())
     return (counted.select(F.col("cand").alias("product_id"), share.alias("share"))
                    .where(F.col("product_id").isNotNull() & (F.col("share") >= min_share)))
+
+
+def frequent_product_sets(order_items: DataFrame, min_share: float = 0.005) -> DataFrame:
+    """Every product set contained in at least ``min_share`` of the orders.
+
+    Each order becomes the set of its distinct product ids and Spark ML's
+    parallel FP-growth mines the frequent sets. With a support floor of
+    ``min_share`` at most 1 / ``min_share`` products can be frequent, so the
+    per-order work inside FP-growth is bounded however large a basket is.
+    """
+    baskets = (order_items.where(F.col("order_item_product_id").isNotNull())
+                          .groupBy("order_item_order_id")
+                          .agg(F.collect_set("order_item_product_id").alias("items")))
+    model = FPGrowth(itemsCol="items", minSupport=min_share, minConfidence=1.0).fit(baskets)
+    sets = model.freqItemsets
+    return sets.select(F.array_sort("items").alias("items"),
+                       F.size("items").cast("int").alias("size"),
+                       F.col("freq").alias("orders"))

@@ -305,3 +305,19 @@ def test_customer_history(spark, odd, landing):
             expected[row + (start, end, end is None)] += 1
     got = Counter(tuple(r) for r in catalog.customer_history_scd2(spark, odd).collect())
     assert got == expected
+
+
+def test_frequent_product_sets(spark, odd):
+    import itertools
+
+    baskets = defaultdict(set)
+    for row in snapshot(odd, t.ORDER_ITEMS):
+        baskets[row[1]].add(row[2])
+    n = len(baskets)
+    expected = {}
+    for k in range(1, 4):
+        counts = Counter(c for b in baskets.values() for c in itertools.combinations(sorted(b), k))
+        expected.update({c: (k, m) for c, m in counts.items() if m >= 0.005 * n})
+    got = {tuple(r["items"]): (r["size"], r["orders"])
+           for r in catalog.frequent_product_sets(spark, odd).collect()}
+    assert {k: v for k, v in got.items() if v[0] <= 3} == expected
