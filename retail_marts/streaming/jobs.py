@@ -21,7 +21,7 @@ from ..functions import dates, money, text
 from ..functions.text import is_blank
 from ..operators import quality
 from . import replay, sinks
-from .state import first_versions
+from .state import first_versions, resolve_latest
 from ..sources.lake import make_dirs
 from ..sources.landing import parse_landed
 from .sources import entity_file_stream, file_manifest, landing_stream
@@ -122,27 +122,26 @@ def hourly_landing_volume(spark: SparkSession, landing: DataFrame, work: str,
 
 
 def _first_version_stream(spark: SparkSession, landing: DataFrame, work: str, batches: int,
-                          spec: t.TableSpec, name: str,
-                          then: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
-    """Run a stream keeping the first landed version of each key of ``spec``."""
+                          spec: t.TableSpec, name: str) -> DataFrame:
+    """Run a stream keeping the first landed version of each key of ``spec``.
+
+    Every micro-batch writes the current first versions of the keys it
+    touched into its own batch folder; the table of first versions is the
+    last version written per key.
+    """
     table = f"{work}/{name}_first"
     schema = spec.ddl + ", file_name string, line_number long, landed_at timestamp"
 
-    def write(kept: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(kept, table, batch_id)
-        if then is not None:
-            then(sinks.read_batches(spark, table, schema).where(F.col("batch_id") == batch_id)
-                      .drop("batch_id"), batch_id)
-
     def start(source: str):
         rows = _clean_stream(spark, source, spec).select(
             *spec.columns, "file_name", "line_number", "landed_at")
-        return [first_versions(rows, spec.key).writeStream.foreachBatch(write)
+        return [first_versions(rows, spec.key).writeStream.outputMode("update")
+                    .foreachBatch(lambda df, batch_id: sinks.write_batch(df, table, batch_id))
                     .option("checkpointLocation", f"{work}/_checkpoints/{name}")]
 
     replay_and_run(landing.where(F.col("entity") == spec.entity), work, batches, start,
                    as_files=False)
-    return sinks.read_batches(spark, table, schema).drop("batch_id")
+    return resolve_latest(sinks.read_batches(spark, table, schema), spec.key)
 
 
 def first_version_orders(spark: SparkSession, landing: DataFrame, work: str,
@@ -153,51 +152,29 @@ def first_version_orders(spark: SparkSession, landing: DataFrame, work: str,
 
 
 def order_totals(spark: SparkSession, landing: DataFrame, work: str, batches: int = 3) -> DataFrame:
-    """Running totals per order from streamed lines, each order line counted once.
+    """Totals per order from streamed lines, each order line counted once.
 
-    Every batch appends the totals of its newly counted lines; the current
-    totals are the sum of those per-batch parts.
+    The stream keeps the first landed version of every order line; the
+    totals are an aggregate over those versions, exact in decimals.
     """
-    parts_table = f"{work}/order_total_parts"
-    schema = ("order_id long, lines long, units long, m_exact decimal(38,18), "
-              "m_nan boolean, m_pos boolean, m_neg boolean")
-
-    def then(kept: DataFrame, batch_id: int) -> None:
-        parts = (kept.groupBy(F.col("order_item_order_id").alias("order_id"))
-                     .agg(F.count(F.lit(1)).alias("lines"),
-                          F.sum("order_item_quantity").cast("long").alias("units"),
-                          *money.money_parts("order_item_subtotal")))
-        sinks.write_batch(parts, parts_table, batch_id)
-
-    _first_version_stream(spark, landing, work, batches, t.ORDER_ITEMS, "order_items", then)
-    parts = sinks.read_batches(spark, parts_table, schema)
-    return (parts.groupBy("order_id")
-                 .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"),
-                      *money.merge_money_parts())
-                 .select("order_id", "lines", "units",
-                         money.finish_money(scale=None).alias("total")))
+    kept = _first_version_stream(spark, landing, work, batches, t.ORDER_ITEMS, "order_items")
+    return (kept.groupBy(F.col("order_item_order_id").alias("order_id"))
+                .agg(F.count(F.lit(1)).alias("lines"),
+                     F.sum("order_item_quantity").cast("long").alias("units"),
+                     money.money_sum_unrounded("order_item_subtotal").alias("total")))
 
 
 def category_units(spark: SparkSession, landing: DataFrame, products: DataFrame,
                    categories: DataFrame, work: str, batches: int = 3) -> DataFrame:
     """Units and lines per upper-cased category from streamed, deduplicated order lines."""
-    parts_table = f"{work}/category_unit_parts"
-    schema = "CATEGORY_NAME string, units long, lines long"
+    kept = _first_version_stream(spark, landing, work, batches, t.ORDER_ITEMS, "order_items")
     dim = (products.select("product_id", "product_category_id")
                    .join(categories.select("category_id", "category_name"),
                          F.col("product_category_id") == F.col("category_id")))
-
-    def then(kept: DataFrame, batch_id: int) -> None:
-        joined = kept.join(dim, kept.order_item_product_id == dim.product_id)
-        parts = (joined.groupBy(text.category_label().alias("CATEGORY_NAME"))
-                       .agg(F.sum("order_item_quantity").cast("long").alias("units"),
-                            F.count(F.lit(1)).alias("lines")))
-        sinks.write_batch(parts, parts_table, batch_id)
-
-    _first_version_stream(spark, landing, work, batches, t.ORDER_ITEMS, "order_items", then)
-    parts = sinks.read_batches(spark, parts_table, schema)
-    return parts.groupBy("CATEGORY_NAME").agg(F.sum("units").alias("units"),
-                                              F.sum("lines").alias("lines"))
+    joined = kept.join(dim, kept.order_item_product_id == dim.product_id)
+    return (joined.groupBy(text.category_label().alias("CATEGORY_NAME"))
+                  .agg(F.sum("order_item_quantity").cast("long").alias("units"),
+                       F.count(F.lit(1)).alias("lines")))
 
 
 def late_order_lines(spark: SparkSession, landing: DataFrame, work: str, batches: int = 3,

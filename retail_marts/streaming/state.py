@@ -1,49 +1,36 @@
 """Stateful first-version deduplication for streams.
 
-Spark's own ``dropDuplicates`` keeps whichever row of a key it meets first
-inside a micro-batch, which need not be the first one that landed. This
-operator groups each micro-batch by key with ``applyInPandasWithState``:
-a key seen in an earlier batch emits nothing, and a new key emits its
-earliest landed row (landed_at, then file name, then line number) and is
-remembered. State holds one flag per key in the state store (use the
-RocksDB provider for very many keys), so each batch costs only its own
-rows, whatever the stream's history.
+Spark's ``dropDuplicates`` keeps whichever row of a key it meets first
+inside a micro-batch, which need not be the first one that landed. Here
+the first version is a streaming aggregate instead: per key, the row with
+the smallest (landed_at, file name, line number), kept in the state store
+as one row per key. In update mode every micro-batch emits the current
+first version of each key it touched; an earlier row arriving late
+replaces the kept one, so the result does not depend on delivery order.
+Each batch costs only its own rows plus state lookups, in the JVM.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-ORDER = ["landed_at", "file_name", "line_number"]
-
 
-def _keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = [b for b in batches if len(b)]
-    if state.exists or not rows:
-        return
-    frame = pd.concat(rows, ignore_index=True) if len(rows) > 1 else rows[0]
-    state.update((True,))
-    yield frame.sort_values(ORDER, kind="stable").head(1)
+ORDER = ("landed_at", "file_name", "line_number")
 
 
 def first_versions(stream: DataFrame, key: str) -> DataFrame:
-    """Streamed rows reduced to the first landed version of each key, across restarts.
-
-    Pandas treats NaN as a missing value, so double columns cross into
-    Python as their exact text form and are cast back afterwards; NaN and
-    infinities survive unchanged.
-    """
-    doubles = [f.name for f in stream.schema.fields if isinstance(f.dataType, T.DoubleType)]
-    encoded = stream.select(*[F.col(c).cast("string").alias(c) if c in doubles else F.col(c)
-                              for c in stream.columns])
-    kept = encoded.groupBy(key).applyInPandasWithState(
-        _keep_first, outputStructType=encoded.schema, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    return kept.select(*[F.col(c).cast("double").alias(c) if c in doubles else F.col(c)
-                         for c in stream.columns])
+    """Current first landed version of each key touched by a micro-batch (update mode)."""
+    rank = F.struct(*[F.col(c) for c in ORDER])
+    payload = F.struct(*[F.col(c) for c in stream.columns])
+    return (stream.groupBy(F.col(key).alias("_key"))
+                  .agg(F.min_by(payload, rank).alias("_v"))
+                  .select("_v.*"))
+
+
+def resolve_latest(batches: DataFrame, key: str) -> DataFrame:
+    """From per-batch emitted versions, the one each key holds after the last batch."""
+    columns = [c for c in batches.columns if c != "batch_id"]
+    payload = F.struct(*[F.col(c) for c in columns])
+    return (batches.groupBy(F.col(key).alias("_key"))
+                   .agg(F.max_by(payload, F.col("batch_id")).alias("_v"))
+                   .select("_v.*"))
