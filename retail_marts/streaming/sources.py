@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.delimited import CSV_OPTIONS
+from ..sources.raw import LANDING_SCHEMA
 from ..tables import TableSpec
 
 
@@ -25,12 +26,6 @@ def entity_file_stream(spark: SparkSession, root: str, spec: TableSpec,
     return reader.csv(f"{root.rstrip('/')}/entity={spec.entity}")
 
 
-LANDING_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()), T.StructField("line_number", T.LongType()),
-    T.StructField("entity", T.StringType()), T.StructField("line", T.StringType()),
-    T.StructField("landed_at", T.TimestampType())])
-
-
 def landing_stream(spark: SparkSession, root: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed lines (file_name, line_number, entity, line, landed_at) as a stream."""
