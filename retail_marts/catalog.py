@@ -47,26 +47,32 @@ def _sales(spark: SparkSession, data_dir: str, raw_categories: bool = False) ->
 # --- silver -----------------------------------------------------------------
 
 def clean_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories with id, department and name present."""
     return _clean(spark, data_dir, t.CATEGORIES)
 
 
 def clean_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with id, first name, email and password present."""
     return _clean(spark, data_dir, t.CUSTOMER)
 
 
 def clean_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departments with id and name present (drops a header loaded as data)."""
     return _clean(spark, data_dir, t.DEPARTMENTS)
 
 
 def clean_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines with all ids present and positive quantity, subtotal and price."""
     return _clean(spark, data_dir, t.ORDER_ITEMS)
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with id, date and customer present; any status."""
     return _clean(spark, data_dir, t.ORDERS)
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with id, category and name present and a positive price."""
     return _clean(spark, data_dir, t.PRODUCTS)
 
 
@@ -83,15 +89,18 @@ def silver_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- gold -------------------------------------------------------------------
 
 def sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean order lines joined to their orders, products and categories."""
     return _sales(spark, data_dir)
 
 
 def orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored report 1: orders per customer full name, most first."""
     return reports.orders_per_customer(_clean(spark, data_dir, t.ORDERS),
                                        _clean(spark, data_dir, t.CUSTOMER))
 
 
 def monthly_category_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored report 2: units per month and upper-cased category."""
     dated, dim = _dated_and_dim(spark, data_dir)
     return reports.monthly_category_units_from(reports.daily_product_totals(dated), dim)
 
@@ -101,35 +110,43 @@ def _order_sales(spark: SparkSession, data_dir: str, sort: bool = False) -> Data
 
 
 def order_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's joined line total per order date, rounded to cents."""
     return _order_sales(spark, data_dir, sort=True)
 
 
 def avg_order_value_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored report 3.1: exact mean order value per day."""
     return reports.avg_order_value_daily(_order_sales(spark, data_dir))
 
 
 def avg_order_value_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored report 3.2: exact mean order value per month, over orders."""
     return reports.avg_order_value_monthly(_order_sales(spark, data_dir))
 
 
 def avg_order_value_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored report 3.3: exact mean order value per year, over orders."""
     return reports.avg_order_value_yearly(_order_sales(spark, data_dir))
 
 
 def avg_order_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean order value per day, month, year and overall in one pass."""
     return reports.avg_order_value_rollup(_order_sales(spark, data_dir))
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's clean line total, unrounded, without any join."""
     return reports.order_totals(_clean(spark, data_dir, t.ORDER_ITEMS))
 
 
 def large_canceled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored report 4: CANCELED orders whose rounded line total exceeds 1000."""
     return reports.large_canceled_orders(_clean(spark, data_dir, t.ORDER_ITEMS),
                                          _clean(spark, data_dir, t.ORDERS))
 
 
 def quarterly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored report 5: revenue per year, quarter and upper-cased category."""
     dated, dim = _dated_and_dim(spark, data_dir)
     return reports.quarterly_category_revenue_from(reports.daily_product_totals(dated), dim)
 
@@ -162,26 +179,32 @@ def _ingest(spark: SparkSession, data_dir: str, spec: t.TableSpec) -> DataFrame:
 
 
 def ingest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze categories from the landed comma-separated files."""
     return _ingest(spark, data_dir, t.CATEGORIES)
 
 
 def ingest_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze customers from the landed pipe-separated files."""
     return _ingest(spark, data_dir, t.CUSTOMER)
 
 
 def ingest_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze departments from the landed pipe-separated file."""
     return _ingest(spark, data_dir, t.DEPARTMENTS)
 
 
 def ingest_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze order lines from the landed pipe-separated files."""
     return _ingest(spark, data_dir, t.ORDER_ITEMS)
 
 
 def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze orders from the landed pipe-separated files."""
     return _ingest(spark, data_dir, t.ORDERS)
 
 
 def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze products from the landed pipe-separated files."""
     return _ingest(spark, data_dir, t.PRODUCTS)
 
 
@@ -240,10 +263,12 @@ def overwrite_replacing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- further analyses -------------------------------------------------------
 
 def dedupe_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean order lines with exact repeats removed."""
     return analytics.dedupe_rows(_clean(spark, data_dir, t.ORDER_ITEMS))
 
 
 def department_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units and distinct orders per month and department."""
     sales = joins.sales_lines(_clean(spark, data_dir, t.ORDER_ITEMS), _clean(spark, data_dir, t.ORDERS),
                               _clean(spark, data_dir, t.PRODUCTS), _clean(spark, data_dir, t.CATEGORIES),
                               extra_category_columns=("category_department_id",))
@@ -251,20 +276,24 @@ def department_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_quarter_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's revenue and share of its quarter."""
     return analytics.category_quarter_revenue_share(_sales(spark, data_dir))
 
 
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: orders, lines, units, revenue, first and last order date."""
     return analytics.customer_order_summary(_clean(spark, data_dir, t.ORDERS),
                                             _clean(spark, data_dir, t.ORDER_ITEMS)).drop("_exact")
 
 
 def top_customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred customers with the highest revenue."""
     return analytics.top_customers_by_revenue(_clean(spark, data_dir, t.ORDERS),
                                               _clean(spark, data_dir, t.ORDER_ITEMS))
 
 
 def state_yearly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and distinct orders per customer state and year."""
     sales = joins.sales_lines(_clean(spark, data_dir, t.ORDER_ITEMS), _clean(spark, data_dir, t.ORDERS),
                               _clean(spark, data_dir, t.PRODUCTS), _clean(spark, data_dir, t.CATEGORIES),
                               extra_order_columns=("order_customer_id",))
@@ -272,57 +301,70 @@ def state_yearly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_status_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per month and status as written."""
     return analytics.order_status_monthly(_clean(spark, data_dir, t.ORDERS))
 
 
 def monthly_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's distinct orders that are CANCELED."""
     return analytics.monthly_cancellation_rate(_clean(spark, data_dir, t.ORDERS))
 
 
 def product_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product id on the lines: lines, units, distinct orders, revenue."""
     return analytics.product_sales_summary(_clean(spark, data_dir, t.ORDER_ITEMS))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products with the highest revenue in each category."""
     return analytics.top_products_per_category(_sales(spark, data_dir))
 
 
 def subtotal_mismatch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose subtotal differs from quantity times price by over half a cent."""
     return analytics.subtotal_mismatch_lines(_clean(spark, data_dir, t.ORDER_ITEMS))
 
 
 def orphan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines whose order or product is missing from the clean tables."""
     return analytics.orphan_order_items(_clean(spark, data_dir, t.ORDER_ITEMS),
                                         _clean(spark, data_dir, t.ORDERS),
                                         _clean(spark, data_dir, t.PRODUCTS))
 
 
 def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct clean orders that have no clean line."""
     return analytics.orders_without_lines(_clean(spark, data_dir, t.ORDERS),
                                           _clean(spark, data_dir, t.ORDER_ITEMS))
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw table, ids on several rows, with their number of versions."""
     return analytics.duplicate_keys(raw.load_all_raw(spark, data_dir), list(t.ALL))
 
 
 def daily_revenue_trailing_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per order date and over the trailing thirty days."""
     return analytics.daily_revenue_trailing_30d(_order_sales(spark, data_dir))
 
 
 def category_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly category units beside the previous month's units."""
     return analytics.category_month_over_month(monthly_category_units(spark, data_dir))
 
 
 def basket_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of orders per line count."""
     return analytics.basket_size_histogram(_clean(spark, data_dir, t.ORDER_ITEMS))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per first-order month, counted in each month they order."""
     return analytics.customer_cohort_retention(_clean(spark, data_dir, t.ORDERS))
 
 
 def namesake_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full names shared by several customer ids."""
     return analytics.namesake_customers(_clean(spark, data_dir, t.CUSTOMER))
 
 
@@ -335,14 +377,17 @@ def _landed(spark: SparkSession, data_dir: str, spec: t.TableSpec, clean: bool =
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: lines, blank lines, header lines and rows that lost a field."""
     return landing_checks.file_audit(raw.load_landing(spark, data_dir), list(t.ALL))
 
 
 def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files repeating an earlier file of the same entity."""
     return landing_checks.resent_files(raw.load_landing(spark, data_dir))
 
 
 def landing_reject_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed order and line rows failing the silver rules, with file and line."""
     orders = landing_checks.reject_lines(_landed(spark, data_dir, t.ORDERS, clean=False), t.ORDERS)
     items = landing_checks.reject_lines(_landed(spark, data_dir, t.ORDER_ITEMS, clean=False),
                                         t.ORDER_ITEMS)
@@ -350,21 +395,25 @@ def landing_reject_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_orders_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver orders with landed versions merged in by order id."""
     return merge.upsert_latest(_clean(spark, data_dir, t.ORDERS),
                                _landed(spark, data_dir, t.ORDERS), t.ORDERS.key)
 
 
 def upsert_customers_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver customers with landed versions merged in by customer id."""
     return merge.upsert_latest(_clean(spark, data_dir, t.CUSTOMER),
                                _landed(spark, data_dir, t.CUSTOMER), t.CUSTOMER.key)
 
 
 def upsert_products_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver products with landed versions merged in by product id."""
     return merge.upsert_latest(_clean(spark, data_dir, t.PRODUCTS),
                                _landed(spark, data_dir, t.PRODUCTS), t.PRODUCTS.key)
 
 
 def customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer version with its validity interval."""
     return merge.scd2_history(_clean(spark, data_dir, t.CUSTOMER),
                               _landed(spark, data_dir, t.CUSTOMER), t.CUSTOMER.key)
 
@@ -388,32 +437,38 @@ def quarterly_category_revenue_with_landed(spark: SparkSession, data_dir: str) -
 # checkpoint each time.
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order files streamed into bronze with each file's arrival time."""
     return stream_jobs.landing_ingest(spark, raw.load_landing(spark, data_dir),
                                       new_work_dir(spark, "stream-ingest"))
 
 
 def incremental_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze tables appended file by file, each file once; returns order lines."""
     tables_out = stream_jobs.incremental_bronze(spark, raw.load_landing(spark, data_dir),
                                                 new_work_dir(spark, "incremental-bronze"))
     return tables_out["order_items"].select(*t.ORDER_ITEMS.columns, "file_name")
 
 
 def stream_hourly_landing_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and files per entity and hour of arrival, from a stream."""
     return stream_jobs.hourly_landing_volume(spark, raw.load_landing(spark, data_dir),
                                              new_work_dir(spark, "stream-hourly"))
 
 
 def stream_first_version_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First landed version of each streamed order."""
     return stream_jobs.first_version_orders(spark, raw.load_landing(spark, data_dir),
                                             new_work_dir(spark, "stream-first-orders"))
 
 
 def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per order from streamed lines, each line counted once."""
     return stream_jobs.order_totals(spark, raw.load_landing(spark, data_dir),
                                     new_work_dir(spark, "stream-order-totals"))
 
 
 def stream_category_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and lines per category from streamed, deduplicated lines."""
     return stream_jobs.category_units(spark, raw.load_landing(spark, data_dir),
                                       _clean(spark, data_dir, t.PRODUCTS),
                                       _clean(spark, data_dir, t.CATEGORIES),
@@ -421,17 +476,20 @@ def stream_category_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed orders landing more than a week after their date."""
     return stream_jobs.late_order_lines(spark, raw.load_landing(spark, data_dir),
                                         new_work_dir(spark, "stream-late-orders"))
 
 
 def stream_new_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order date, streamed orders missing from the stored orders."""
     return stream_jobs.new_orders_daily(spark, raw.load_landing(spark, data_dir),
                                         _clean(spark, data_dir, t.ORDERS),
                                         new_work_dir(spark, "stream-new-orders"))
 
 
 def stream_daily_revenue_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue from streamed lines, days closed after a lateness limit."""
     return stream_jobs.daily_revenue_watermarked(spark, raw.load_landing(spark, data_dir),
                                                  upsert_orders_from_landing(spark, data_dir),
                                                  new_work_dir(spark, "stream-daily-revenue"))
@@ -440,14 +498,17 @@ def stream_daily_revenue_watermarked(spark: SparkSession, data_dir: str) -> Data
 # --- estimates --------------------------------------------------------------
 
 def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and estimated distinct customers per month."""
     return estimates.approx_distinct_customers_monthly(_clean(spark, data_dir, t.ORDERS))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile order value per year."""
     return estimates.approx_order_value_quantiles(_order_sales(spark, data_dir))
 
 
 def approx_heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products on at least one percent of the lines, with their share."""
     return estimates.heavy_hitter_products(_clean(spark, data_dir, t.ORDER_ITEMS))
 
 
@@ -465,17 +526,20 @@ def cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means segments over recency, frequency and spend."""
     return models.customer_segments(_clean(spark, data_dir, t.ORDERS),
                                     _clean(spark, data_dir, t.ORDER_ITEMS),
                                     _clean(spark, data_dir, t.CUSTOMER))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten recommended products per customer from implicit-feedback ALS."""
     return models.product_recommendations(_clean(spark, data_dir, t.ORDERS),
                                           _clean(spark, data_dir, t.ORDER_ITEMS))
 
 
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend forecast of the next three months' revenue per category."""
     return models.monthly_revenue_forecast(_sales(spark, data_dir))
 
 
@@ -487,97 +551,120 @@ def order_total_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- single relational steps ------------------------------------------------
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step: selected and computed columns."""
     return steps.project_columns(_clean(spark, data_dir, t.ORDERS))
 
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step: columns renamed by position."""
     return steps.rename_columns(_clean(spark, data_dir, t.ORDER_ITEMS))
 
 
 def qualified_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step: aliased tables and alias.column references."""
     return steps.qualified_columns(_clean(spark, data_dir, t.ORDERS), _clean(spark, data_dir, t.CUSTOMER))
 
 
 def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step: not-null filters in SQL-text and Column form."""
     return steps.filter_not_null(_clean(spark, data_dir, t.CUSTOMER))
 
 
 def filter_greater_than(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step: a strict comparison with a constant."""
     return steps.filter_greater_than(_clean(spark, data_dir, t.ORDER_ITEMS))
 
 
 def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step: case-sensitive string equality."""
     return steps.filter_equals(_clean(spark, data_dir, t.ORDERS))
 
 
 def filter_conjunction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step: predicates chained and combined with AND."""
     return steps.filter_conjunction(_clean(spark, data_dir, t.ORDER_ITEMS))
 
 
 def join_orders_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step: orders joined to their customers."""
     return steps.join_orders_customer(_clean(spark, data_dir, t.ORDERS),
                                       _clean(spark, data_dir, t.CUSTOMER))
 
 
 def join_totals_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step: an aggregate joined back to its parent table."""
     return steps.join_totals_orders(_clean(spark, data_dir, t.ORDER_ITEMS),
                                     _clean(spark, data_dir, t.ORDERS))
 
 
 def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step: rows per group."""
     return steps.group_count(_clean(spark, data_dir, t.ORDERS))
 
 
 def group_sum_int(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step: integer sums per group."""
     return steps.group_sum_int(_clean(spark, data_dir, t.ORDER_ITEMS))
 
 
 def group_sum_double(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step: exact money sums per group."""
     return steps.group_sum_double(_clean(spark, data_dir, t.ORDER_ITEMS))
 
 
 def group_by_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step: grouping on computed keys."""
     return steps.group_by_expression(_clean(spark, data_dir, t.ORDERS))
 
 
 def group_avg_of_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step: an exact mean of earlier sums."""
     return steps.group_avg_of_sums(_clean(spark, data_dir, t.ORDER_ITEMS),
                                    _clean(spark, data_dir, t.ORDERS))
 
 
 def sort_desc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step: one descending sort key."""
     return steps.sort_desc(_clean(spark, data_dir, t.ORDER_ITEMS))
 
 
 def sort_asc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step: one ascending sort key."""
     return steps.sort_asc(_clean(spark, data_dir, t.ORDERS))
 
 
 def sort_multi_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step: several ascending sort keys."""
     return steps.sort_multi_key(_clean(spark, data_dir, t.ORDERS))
 
 
 def fn_concat_ws(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step: strings joined with a separator, nulls skipped."""
     return steps.fn_concat_ws(_clean(spark, data_dir, t.CUSTOMER))
 
 
 def fn_upper(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step: full Unicode upper case."""
     return steps.fn_upper(_clean(spark, data_dir, t.CATEGORIES))
 
 
 def fn_date_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step: dates as zero-padded text."""
     return steps.fn_date_format(_clean(spark, data_dir, t.ORDERS))
 
 
 def fn_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step: calendar year of a date."""
     return steps.fn_year(_clean(spark, data_dir, t.ORDERS))
 
 
 def fn_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step: calendar quarter of a date."""
     return steps.fn_quarter(_clean(spark, data_dir, t.ORDERS))
 
 
 def fn_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step: exact half-away-from-zero rounding to cents."""
     return steps.fn_round(_clean(spark, data_dir, t.ORDER_ITEMS))
 
 
@@ -633,4 +720,5 @@ def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product sets in at least half a percent of orders, by FP-growth."""
     return estimates.frequent_product_sets(_clean(spark, data_dir, t.ORDER_ITEMS))
