@@ -50,3 +50,8 @@ def utc_date(ts: str | Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     micros_per_day = 86_400_000_000
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / micros_per_day).cast("int"))
+
+
+def utc_midnight(d: str | Column) -> Column:
+    """The instant a calendar date starts in UTC, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(_col(d)).cast("long") * 86_400)

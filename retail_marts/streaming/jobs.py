@@ -227,17 +227,17 @@ def daily_revenue_watermarked(spark: SparkSession, landing: DataFrame, orders: D
     and lines for a day already closed are dropped, as append mode does.
     """
     out = f"{work}/daily_revenue"
-    dates = orders.select(F.col("order_id").alias("_oid"), "order_date").distinct()
+    order_dates = orders.select(F.col("order_id").alias("_oid"), "order_date").distinct()
 
     def start(source: str):
         rows = _clean_stream(spark, source, t.ORDER_ITEMS)
-        dated = (rows.join(dates, F.col("order_item_order_id") == F.col("_oid"))
-                     .withColumn("event_time", F.col("order_date").cast("timestamp"))
+        dated = (rows.join(order_dates, F.col("order_item_order_id") == F.col("_oid"))
+                     .withColumn("event_time", dates.utc_midnight("order_date"))
                      .withWatermark("event_time", lateness))
         daily = (dated.groupBy(F.window("event_time", "1 day"))
                       .agg(F.count(F.lit(1)).alias("lines"),
                            *money.money_parts("order_item_subtotal"))
-                      .select(F.to_date(F.col("window.start")).alias("order_date"), "lines",
+                      .select(dates.utc_date(F.col("window.start")).alias("order_date"), "lines",
                               money.finish_money().alias("revenue")))
         return [daily.writeStream.outputMode("append").format("parquet").option("path", out)
                      .option("checkpointLocation", f"{work}/_checkpoints/daily_revenue")]
