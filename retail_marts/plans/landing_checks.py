@@ -19,29 +19,33 @@ def file_audit(landing: DataFrame, specs: list[TableSpec]) -> DataFrame:
     A header line is one whose first field is the entity's id column name,
     case ignored. A bad row is any other non-blank line whose field count
     differs from the schema's or that has a non-empty field the typed parse
-    turned into null. Each entity is parsed with its own separator and
-    schema; the per-file counts are one aggregate per entity.
+    turned into null. Each line is parsed with its own entity's separator
+    and schema (a CASE over the entity), so the whole table is read once
+    and counted in one aggregate per file.
     """
-    parts = []
+    blank = is_blank("line")
+    header, bad = None, None
     for spec in specs:
-        lines = landing.where(F.col("entity") == spec.entity)
-        blank = is_blank("line")
         typed = parse_line(F.col("line"), spec)
         textual = parse_line_as_text(F.col("line"), spec)
-        first = textual.getField(spec.columns[0])
-        header = ~blank & F.coalesce(F.lower(first) == spec.key.lower(), F.lit(False))
+        is_header = F.coalesce(F.lower(textual.getField(spec.columns[0])) == spec.key.lower(),
+                               F.lit(False))
         lost = reduce(lambda a, b: a | b, [
             textual.getField(c).isNotNull() & typed.getField(c).isNull() for c in spec.columns])
         wrong_width = field_count(F.col("line"), spec.sep) != len(spec.columns)
-        bad = ~blank & ~header & (wrong_width | F.coalesce(lost, F.lit(False)))
-        parts.append(lines.groupBy("file_name").agg(
-            F.first("entity").alias("entity"),
-            F.min("landed_at").alias("landed_at"),
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(blank).alias("blank_lines"),
-            F.count_if(header).alias("header_lines"),
-            F.count_if(bad).alias("bad_rows")))
-    return reduce(DataFrame.unionByName, parts)
+        is_bad = ~is_header & (wrong_width | F.coalesce(lost, F.lit(False)))
+        mine = F.col("entity") == spec.entity
+        header = (F.when(mine, is_header) if header is None else header.when(mine, is_header))
+        bad = F.when(mine, is_bad) if bad is None else bad.when(mine, is_bad)
+    header = header.otherwise(F.lit(False))
+    bad = bad.otherwise(F.lit(False))
+    return (landing.groupBy("file_name")
+                   .agg(F.first("entity").alias("entity"),
+                        F.min("landed_at").alias("landed_at"),
+                        F.count(F.lit(1)).alias("lines"),
+                        F.count_if(blank).alias("blank_lines"),
+                        F.count_if(~blank & header).alias("header_lines"),
+                        F.count_if(~blank & bad).alias("bad_rows")))
 
 
 def resent_files(landing: DataFrame) -> DataFrame:
