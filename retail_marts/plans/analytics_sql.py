@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .report_sql import (SALES_CTE, _with, mean_cents_sql, money_sum_sql, upper_sql)
+from .report_sql import SALES_CTE, _with, money_sum_sql, upper_sql
 
 _money_exact = "CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,18))"
 
