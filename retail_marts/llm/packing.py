@@ -14,8 +14,7 @@ filled up from each other by cutting pieces once more.
 
 from __future__ import annotations
 
-import os
-import re
+import base64
 import zlib
 from collections.abc import Iterator
 
@@ -26,44 +25,22 @@ from pyspark.sql import DataFrame
 
 END_ID = 0
 END_BYTES = np.array([END_ID], "<u4").tobytes()
-CACHED_WORDS = 400_000
-# Where white space meets white space around a single space, or a special
-# token's name appears, words do not tokenize on their own.
-NOT_BY_WORD = re.compile(r"\s \s|  |<\|endoftext\|>")
+# How this kind of BPE cuts texts before it merges bytes, and its one special
+# token, whose id follows the ranks.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+END_OF_TEXT = "<|endoftext|>"
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
 
-class WordTokenizer:
-    """Token ids as little-endian 32-bit bytes, with recent words remembered.
+def load_tokenizer(path: str):
+    """A byte-level BPE from its ranks: lines of a base64 token and its id."""
+    import tiktoken
 
-    A byte-level BPE of this kind never merges across a space that starts a
-    word, so a text's ids are those of its space-led words one after another.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def encode(self, text: str) -> bytes:
-        if NOT_BY_WORD.search(text):
-            return self.whole([text])[0]
-        first, *words = text.split(" ")
-        known = self.known
-        if new := list({w for w in words if w not in known}):
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, self.whole([" " + w for w in new])))
-        return b"".join([*self.whole([first] if first else []), *map(known.__getitem__, words)])
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 class Packer:
@@ -148,8 +125,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024) -> DataFra
     """Pack all documents into windows of ``size`` tokens.
 
     Reads ``doc_id`` and ``text``; a null text is empty. ``tokenizer`` is the
-    path of a byte-level BPE for the ``tokenizers`` library, readable on every
-    executor. Each document is its ids and one end id (0). Returns one row per
+    path of a byte-level BPE's ranks, readable on every executor. Each document is its ids and one end id (0). Returns one row per
     piece: where it lies in its document and window, and a CRC of its ids.
     Repeated ids or texts are packed like any others; an empty table gives an
     empty result. Window ids are unique, not dense: each task counts from its
@@ -158,12 +134,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024) -> DataFra
     names = [x.split()[0] for x in PIECES.split(", ")]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer)
+        encoding = load_tokenizer(tokenizer)
 
         def encoded() -> Iterator[tuple[int, bytes]]:
             for batch in batches:
                 for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
-                    yield doc, words.encode(text or "") + END_BYTES
+                    ids = encoding.encode_to_numpy(text or "", allowed_special="all")
+                    yield doc, ids.astype("<u4").tobytes() + END_BYTES
 
         rows: list[tuple] = []
         for piece in pack_stream(encoded(), size, TaskContext.get().partitionId() << 40):
