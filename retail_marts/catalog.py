@@ -544,8 +544,9 @@ def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_total_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders whose line total differs from their joined sales total."""
-    return analytics.order_total_gap(_clean(spark, data_dir, t.ORDER_ITEMS), _sales(spark, data_dir))
+    """Orders with lines that the sales reports leave out, and the revenue of those lines."""
+    dim = joins.product_dimension(_clean(spark, data_dir, t.PRODUCTS), _clean(spark, data_dir, t.CATEGORIES))
+    return analytics.order_total_gap(_clean(spark, data_dir, t.ORDER_ITEMS), _clean(spark, data_dir, t.ORDERS), dim)
 
 
 # --- single relational steps ------------------------------------------------
@@ -713,9 +714,8 @@ def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly units per category written as SQL over views of the clean tables."""
-    names = {"order_items": t.ORDER_ITEMS, "orders": t.ORDERS, "products": t.PRODUCTS,
-             "categories": t.CATEGORIES}
+    """Orders and customers per order status in one state, written as SQL over named tables."""
+    names = {"orders": t.ORDERS, "customer": t.CUSTOMER}
     return steps.sql_over_views(spark, {n: _clean(spark, data_dir, s) for n, s in names.items()})
 
 

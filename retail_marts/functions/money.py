@@ -7,6 +7,9 @@ decimal form, and round once, half away from zero. NaN and infinities cannot
 be decimals; they decide the result on their own: NaN wins, then a lone sign
 of infinity, and +Infinity with -Infinity gives NaN.
 
+Amounts of ``LARGE`` and more are kept apart and added as doubles: they could
+overflow a decimal, and as doubles they hold hardly any cents anyway.
+
 All helpers are aggregate expressions that run inside Spark's hash
 aggregation, so they combine map-side before any shuffle.
 """
@@ -22,7 +25,8 @@ from pyspark.sql import types as T
 EXACT = T.DecimalType(38, 18)
 # Cents as a decimal, for amounts that are already rounded.
 CENTS = T.DecimalType(20, 2)
-
+# Ten million amounts just below this still fit the exact sum.
+LARGE = 1e13
 
 
 def _nan() -> Column:
@@ -58,12 +62,24 @@ def _special(x: Column, exact: Column) -> Column:
 
 
 def exact_sum(c: str | Column) -> Column:
-    """Aggregate: the exact decimal sum of a double column, as a decimal.
+    """Aggregate: the exact decimal sum of a double column's amounts below ``LARGE``.
 
-    NaN and infinities are left out; combine with :func:`money_sum` or
-    :func:`special_or` to let them decide the result.
+    NaN and infinities are left out. Add :func:`large_sum` by :func:`total`.
     """
-    return F.sum(_col(c).try_cast(EXACT))
+    x = _col(c)
+    return F.sum(F.when(F.abs(x) < LARGE, x.try_cast(EXACT)))
+
+
+def large_sum(c: str | Column) -> Column:
+    """Aggregate: the sum of finite amounts of ``LARGE`` and more, null if there are none."""
+    x = _col(c)
+    return F.sum(F.when(is_finite(x) & (F.abs(x) >= LARGE), x))
+
+
+def total(exact: Column, large: Column, scale: int | None = 2) -> Column:
+    """Both parts of a sum as one double; ``scale=None`` leaves it unrounded."""
+    value = (F.round(exact, scale) if scale is not None else exact).cast("double")
+    return F.when(large.isNull(), value).otherwise(large + F.coalesce(value, F.lit(0.0)))
 
 
 def money_sum(c: str | Column, scale: int = 2) -> Column:
@@ -73,32 +89,33 @@ def money_sum(c: str | Column, scale: int = 2) -> Column:
     only nulls gives null.
     """
     x = _col(c)
-    return _special(x, F.round(exact_sum(x), scale).cast("double"))
+    return _special(x, total(exact_sum(x), large_sum(x), scale))
 
 
 def money_sum_unrounded(c: str | Column) -> Column:
     """Aggregate: exact sum of the values, converted to the nearest double."""
     x = _col(c)
-    return _special(x, exact_sum(x).cast("double"))
-
-
-def special_or(c: str | Column, exact: Column) -> Column:
-    """Aggregate: NaN or infinity from ``c`` if present, else ``exact``."""
-    return _special(_col(c), exact)
+    return _special(x, total(exact_sum(x), large_sum(x), None))
 
 
 def round_half_away(c: str | Column, scale: int = 2) -> Column:
     """Round a double exactly, from its shortest decimal form, half away from zero.
 
-    NaN and infinities pass through unchanged.
+    NaN, infinities and amounts beyond the exact type, which are whole
+    numbers, pass through unchanged.
     """
     x = _col(c)
-    return F.when(is_finite(x), F.round(x.try_cast(EXACT), scale).cast("double")).otherwise(x)
+    rounded = F.round(x.try_cast(EXACT), scale).cast("double")
+    return F.when(is_finite(x), F.coalesce(rounded, x)).otherwise(x)
 
 
 def cents(c: str | Column) -> Column:
-    """A double amount already rounded to cents, as a whole number of cents."""
-    return (_col(c).try_cast(CENTS) * 100).cast("long")
+    """A double amount already rounded to cents, as a whole number of cents.
+
+    Null for amounts of ``LARGE`` and more; see :func:`large_sum`.
+    """
+    x = _col(c)
+    return F.when(F.abs(x) < LARGE, (x.try_cast(CENTS) * 100).cast("long"))
 
 
 def mean_cents_rounded(c: str | Column) -> Column:
@@ -106,14 +123,16 @@ def mean_cents_rounded(c: str | Column) -> Column:
 
     The mean of n amounts with cent total S is computed in integers as
     (2|S| + n) div 2n with the sign of S, so no intermediate rounding can
-    move a half cent. NaN or an infinity in the group decides the result.
+    move a half cent. NaN or an infinity in the group decides the result. With
+    amounts of ``LARGE`` and more the mean is that of the doubles.
     """
     x = _col(c)
     c_x = cents(x)
-    total = F.sum(c_x)
+    whole = F.sum(c_x.cast("decimal(20,0)"))
     n = F.count(c_x)
-    magnitude = F.call_function("div", F.abs(total) * 2 + n, n * 2)
-    return _special(x, (magnitude * F.signum(total)).cast("double") / 100)
+    magnitude = F.call_function("div", F.abs(whole) * 2 + n, n * 2)
+    exact = (magnitude * F.signum(whole)).cast("double") / 100
+    return _special(x, F.when(large_sum(x).isNull(), exact).otherwise(F.avg(x)))
 
 
 # --- two-level money sums ----------------------------------------------------
@@ -125,6 +144,7 @@ def money_parts(c: str | Column, prefix: str = "m") -> list[Column]:
     """Aggregates: exact decimal sum of the finite values and the special-value flags."""
     x = _col(c)
     return [exact_sum(x).alias(f"{prefix}_exact"),
+            large_sum(x).alias(f"{prefix}_large"),
             F.bool_or(F.isnan(x)).alias(f"{prefix}_nan"),
             F.bool_or(x == _pos_inf()).alias(f"{prefix}_pos"),
             F.bool_or(x == _neg_inf()).alias(f"{prefix}_neg")]
@@ -133,6 +153,7 @@ def money_parts(c: str | Column, prefix: str = "m") -> list[Column]:
 def merge_money_parts(prefix: str = "m") -> list[Column]:
     """Aggregates combining :func:`money_parts` columns of several rows."""
     return [F.sum(f"{prefix}_exact").cast(EXACT).alias(f"{prefix}_exact"),
+            F.sum(f"{prefix}_large").alias(f"{prefix}_large"),
             F.bool_or(f"{prefix}_nan").alias(f"{prefix}_nan"),
             F.bool_or(f"{prefix}_pos").alias(f"{prefix}_pos"),
             F.bool_or(f"{prefix}_neg").alias(f"{prefix}_neg")]
@@ -143,8 +164,7 @@ def finish_money(prefix: str = "m", scale: int | None = 2) -> Column:
 
     ``scale=None`` leaves the exact sum unrounded (converted to double).
     """
-    exact = F.col(f"{prefix}_exact")
-    value = (F.round(exact, scale) if scale is not None else exact).cast("double")
+    value = total(F.col(f"{prefix}_exact"), F.col(f"{prefix}_large"), scale)
     nan, pos, neg = (F.coalesce(F.col(f"{prefix}_{k}"), F.lit(False)) for k in ("nan", "pos", "neg"))
     return (F.when(nan | (pos & neg), _nan())
              .when(pos, _pos_inf())

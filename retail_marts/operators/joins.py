@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .skew import hot_keys, skew_split_join
+from .skew import salted_join
 
 SALES_LINE_COLUMNS = [
     "order_item_id", "order_id", "order_date", "order_status", "product_id",
@@ -27,26 +27,20 @@ def product_dimension(products: DataFrame, categories: DataFrame,
 
 def sales_lines(order_items: DataFrame, orders: DataFrame, products: DataFrame,
                 categories: DataFrame, extra_order_columns: tuple[str, ...] = (),
-                extra_category_columns: tuple[str, ...] = (),
-                hot_share: float | None = 0.01) -> DataFrame:
+                extra_category_columns: tuple[str, ...] = ()) -> DataFrame:
     """Inner join of order lines to orders, products and categories.
 
     Repeated keys multiply rows and unmatched lines drop. Only the columns
     the reports read are carried, so the scans prune everything else.
-    Products on at least ``hot_share`` of the lines (a best seller) are
-    found with a bounded sketch over the line table and joined through a
-    broadcast of their few dimension rows, so no shuffle partition holds a
-    hot product; ``hot_share=None`` leaves skew to adaptive execution.
+    A best seller may be on a large part of the lines, so the product join
+    is salted by order.
     """
     li = order_items.select(
         "order_item_id", "order_item_order_id", "order_item_product_id",
         "order_item_quantity", "order_item_subtotal")
     o = orders.select("order_id", "order_date", "order_status", *extra_order_columns)
     dim = product_dimension(products, categories, extra_category_columns)
-    hot = hot_keys(li, "order_item_product_id", hot_share) if hot_share else []
-    # The product side first: the hot and cold halves of the lines then meet
-    # the orders in one shuffle join together.
-    with_product = skew_split_join(li, dim, "order_item_product_id", "product_id", hot)
+    with_product = salted_join(li, dim, "order_item_product_id", "product_id", "order_item_order_id")
     joined = with_product.join(o, with_product.order_item_order_id == o.order_id, "inner")
     return joined.select(*SALES_LINE_COLUMNS, *extra_order_columns, *extra_category_columns)
 

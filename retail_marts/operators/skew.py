@@ -1,40 +1,23 @@
-"""Joins that keep a hot key out of the shuffle."""
+"""Joins on keys of which one may hold a large part of all rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SALTS = 16
 
-def hot_keys(df: DataFrame, column: str, share: float) -> list:
-    """Values of ``column`` that may hold at least ``share`` of the rows.
 
-    A one-pass frequent-items sketch; it returns at most about 1 / ``share``
-    values (false positives possible, no value above ``share`` missed), so
-    the list brought to the driver has a proven bound.
-    """
-    found = df.select(column).freqItems([column], support=share).first()[0]
-    return [v for v in found if v is not None]
-
-
-def skew_split_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-                    hot: list, max_hot_rows: int = 1_000_000) -> DataFrame:
-    """Inner join of ``big`` and ``small`` with the ``hot`` keys routed around the shuffle.
+def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
+                spread: str | Column, salts: int = SALTS, how: str = "inner") -> DataFrame:
+    """Join ``big`` to ``small`` on one key, with every key spread over ``salts`` partitions.
 
-    Rows of ``big`` with a hot key meet a broadcast of ``small``'s rows for
-    those keys; all other rows take the ordinary shuffle join, which then
-    holds no hot key. The broadcast side is counted first and, beyond
-    ``max_hot_rows``, the hot rows take the shuffle join as well.
+    Rows of ``big`` are dealt by a hash of ``spread``, a column that differs
+    among the rows of one key; ``small`` is repeated once per salt, so keep it
+    narrow. The plan is the same for every input and reads ``big`` once.
+    ``how`` may be inner, left, left_semi or left_anti.
     """
-    cond_cols = (F.col(big_key), F.col(small_key))
-    if not hot:
-        return big.join(small, cond_cols[0] == cond_cols[1], "inner")
-    small_hot = small.where(F.col(small_key).isin(hot))
-    if small_hot.count() > max_hot_rows:
-        return big.join(small, cond_cols[0] == cond_cols[1], "inner")
-    hot_part = (big.where(F.col(big_key).isin(hot))
-                   .join(F.broadcast(small_hot), cond_cols[0] == cond_cols[1], "inner"))
-    cold_part = (big.where(~F.col(big_key).isin(hot))
-                    .join(small.where(~F.col(small_key).isin(hot)),
-                          cond_cols[0] == cond_cols[1], "inner"))
-    return hot_part.unionByName(cold_part)
+    dealt = big.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int"))
+    copies = small.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    joined = dealt.join(copies, (F.col(big_key) == F.col(small_key)) & (F.col("_salt") == F.col("_copy")), how)
+    return joined.drop("_salt", "_copy")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import dates, money, text
+from ..operators.skew import salted_join
 from ..operators.topk import top_k_per_group
 from ..tables import TableSpec
 
@@ -59,12 +60,14 @@ def category_quarter_revenue_share(sales: DataFrame) -> DataFrame:
                    .groupBy(F.year("order_date").alias("YEAR"),
                             F.quarter("order_date").alias("TRIMESTER"),
                             text.category_label().alias("CATEGORY_NAME"))
-                   .agg(money.exact_sum("order_item_subtotal").alias("exact")))
+                   .agg(money.exact_sum("order_item_subtotal").alias("exact"),
+                        money.large_sum("order_item_subtotal").alias("large")))
     quarter = Window.partitionBy("YEAR", "TRIMESTER")
+    whole = money.total(F.sum("exact").over(quarter), F.sum("large").over(quarter), None)
     return groups.select(
         "YEAR", "TRIMESTER", "CATEGORY_NAME",
-        F.round("exact", 2).cast("double").alias("revenue"),
-        (F.col("exact").cast("double") / F.sum("exact").over(quarter).cast("double")).alias("share"))
+        money.total(F.col("exact"), F.col("large")).alias("revenue"),
+        (money.total(F.col("exact"), F.col("large"), None) / whole).alias("share"))
 
 
 def customer_order_summary(orders: DataFrame, order_items: DataFrame,
@@ -93,7 +96,10 @@ def customer_order_summary(orders: DataFrame, order_items: DataFrame,
                           F.max("last_order").alias("last_order")))
     revenue = F.coalesce(money.finish_money(), F.lit(0.0))
     return summary.select("customer_id", "orders", "lines", "units", revenue.alias("revenue"),
-                          "first_order", "last_order", F.col("m_exact").alias("_exact"))
+                          "first_order", "last_order",
+                          F.struct(F.coalesce("m_large", F.lit(0.0)).alias("large"),
+                                   F.coalesce("m_exact", F.lit(0).cast(money.EXACT)).alias("exact"))
+                          .alias("_exact"))
 
 
 def top_customers_by_revenue(orders: DataFrame, order_items: DataFrame, k: int = 100) -> DataFrame:
@@ -103,8 +109,7 @@ def top_customers_by_revenue(orders: DataFrame, order_items: DataFrame, k: int =
     so only ``k`` rows per task move.
     """
     summary = customer_order_summary(orders, order_items, finite_only=True)
-    exact = F.coalesce(F.col("_exact"), F.lit(0).cast(money.EXACT))
-    top = (summary.withColumn("_key", exact)
+    top = (summary.withColumnRenamed("_exact", "_key")
                   .orderBy(F.col("_key").desc(), F.col("customer_id").asc())
                   .limit(k))
     ranked = top.withColumn("rank", F.row_number().over(
@@ -156,11 +161,13 @@ def top_products_per_category(sales: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` products with the highest exact revenue in each upper-cased category."""
     per_product = (sales.where(money.is_finite("order_item_subtotal"))
                         .groupBy(text.category_label().alias("CATEGORY_NAME"), "product_id")
-                        .agg(money.exact_sum("order_item_subtotal").alias("exact")))
+                        .agg(money.exact_sum("order_item_subtotal").alias("exact"),
+                             money.large_sum("order_item_subtotal").alias("large")))
     top = top_k_per_group(per_product, ["CATEGORY_NAME"],
-                          [F.col("exact").desc(), F.col("product_id").asc()], k, "product_id")
+                          [F.coalesce("large", F.lit(0.0)).desc(), F.col("exact").desc(),
+                           F.col("product_id").asc()], k, "product_id")
     return top.select("CATEGORY_NAME", F.col("rank").cast("int").alias("rank"), "product_id",
-                      F.round("exact", 2).cast("double").alias("revenue"))
+                      money.total(F.col("exact"), F.col("large")).alias("revenue"))
 
 
 def subtotal_mismatch_lines(order_items: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -211,7 +218,7 @@ def duplicate_keys(tables: dict[str, DataFrame], specs: list[TableSpec]) -> Data
         per_key = (per_row.groupBy(F.col(spec.key).alias("key_value"))
                           .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions"))
                           .where(F.col("rows") >= 2))
-        parts.append(per_key.select(F.lit(spec.name).alias("table_name"), "key_value",
+        parts.append(per_key.select(F.lit(spec.raw_name).alias("table_name"), "key_value",
                                     F.col("rows").cast("long").alias("rows"), "versions"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -224,23 +231,24 @@ def daily_revenue_trailing_30d(order_sales_df: DataFrame) -> DataFrame:
     """
     per_day = (order_sales_df.where(money.is_finite("SUBTOTAL"))
                              .groupBy("order_date")
-                             .agg(F.sum(money.cents("SUBTOTAL")).alias("c")))
+                             .agg(F.sum(money.cents("SUBTOTAL")).alias("c"),
+                                  money.large_sum("SUBTOTAL").alias("large")))
     days = F.datediff(F.col("order_date"), F.lit("1970-01-01").cast("date"))
     trailing = Window.orderBy(days).rangeBetween(-29, 0)
     return per_day.select("order_date",
-                          (F.col("c") / 100).alias("revenue"),
-                          (F.sum("c").over(trailing) / 100).alias("trailing_30d"))
+                          money.total(F.col("c") / 100, F.col("large"), None).alias("revenue"),
+                          money.total(F.sum("c").over(trailing) / 100, F.sum("large").over(trailing), None)
+                          .alias("trailing_30d"))
 
 
 def category_month_over_month(monthly_units: DataFrame) -> DataFrame:
     """Each (month, category) units row beside the previous calendar month's units."""
-    cur = monthly_units.withColumn("_m", dates.period_index("PERIOD"))
-    prev = monthly_units.select(F.col("CATEGORY_NAME").alias("_cat"),
-                                (dates.period_index("PERIOD") + 1).alias("_pm"),
-                                F.col("Q_ITEM").alias("prev_q_item"))
-    joined = cur.join(prev, cur.CATEGORY_NAME.eqNullSafe(prev._cat) & (cur._m == prev._pm), "left")
-    return joined.select("PERIOD", "CATEGORY_NAME", "Q_ITEM", "prev_q_item",
-                         (F.col("Q_ITEM") - F.col("prev_q_item")).alias("change"))
+    month = dates.period_index("PERIOD")
+    earlier = Window.partitionBy("CATEGORY_NAME").orderBy(month)
+    before = F.when(F.lag(month).over(earlier) == month - 1, F.lag("Q_ITEM").over(earlier))
+    return (monthly_units.withColumn("prev_q_item", before)
+            .select("PERIOD", "CATEGORY_NAME", "Q_ITEM", "prev_q_item",
+                    (F.col("Q_ITEM") - F.col("prev_q_item")).alias("change")))
 
 
 def basket_size_histogram(order_items: DataFrame) -> DataFrame:
@@ -271,23 +279,27 @@ def namesake_customers(customers: DataFrame) -> DataFrame:
                      .where(F.col("customers") >= 2))
 
 
-def order_total_gap(order_items: DataFrame, sales: DataFrame) -> DataFrame:
-    """Per order: the line total, the total over joined sales lines, and the gap.
+def order_total_gap(order_items: DataFrame, orders: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per order: the line total, the total over lines that reach the reports, and the gap.
 
-    The average order value reports use the joined total, the large
-    cancelled orders report the line total; the gap is the revenue of lines
-    whose order, product or category did not survive cleaning. Orders whose
-    totals agree are left out. Both totals are exact sums rounded to cents.
+    The average order value reports leave out lines whose order, product or
+    category did not survive cleaning, the large cancelled orders count them
+    all; the gap is the revenue of such lines. Each line counts once, however
+    often its order or product is repeated. Orders without a gap are left out.
+    Non-finite subtotals are no part of a gap.
     """
-    lines = (order_items.groupBy(F.col("order_item_order_id").alias("order_id"))
-                        .agg(money.money_sum("order_item_subtotal").alias("line_total"),
-                             money.exact_sum("order_item_subtotal").alias("_le")))
-    joined = (sales.groupBy(F.col("order_id").alias("j_order_id"))
-                   .agg(money.money_sum("order_item_subtotal").alias("joined_total"),
-                        money.exact_sum("order_item_subtotal").alias("_je")))
-    both = lines.join(joined, lines.order_id == joined.j_order_id, "left")
-    gap = F.coalesce(F.col("_le"), F.lit(0)) - F.coalesce(F.col("_je"), F.lit(0))
+    x = F.col("order_item_subtotal")
+    known = salted_join(order_items, dim.select("product_id").distinct(), "order_item_product_id",
+                        "product_id", "order_item_order_id", how="left")
+    reached, lost = F.when(F.col("product_id").isNotNull(), x), F.when(F.col("product_id").isNull(), x)
+    totals = (known.groupBy(F.col("order_item_order_id").alias("order_id"))
+                   .agg(money.money_sum(x).alias("line_total"), money.money_sum(reached).alias("reached"),
+                        money.total(money.exact_sum(x), money.large_sum(x)).alias("finite"),
+                        money.total(money.exact_sum(lost), money.large_sum(lost)).alias("lost")))
+    there = orders.select(F.col("order_id").alias("known_order")).distinct()
+    both = totals.join(there, totals.order_id == there.known_order, "left")
+    missing = F.col("known_order").isNull()
     return (both.select("order_id", "line_total",
-                        F.coalesce(F.col("joined_total"), F.lit(0.0)).alias("joined_total"),
-                        F.round(gap, 2).cast("double").alias("gap"))
+                        F.coalesce(F.when(~missing, F.col("reached")), F.lit(0.0)).alias("joined_total"),
+                        F.when(missing, F.col("finite")).otherwise(F.col("lost")).alias("gap"))
                 .where(F.col("gap") != 0))

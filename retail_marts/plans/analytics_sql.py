@@ -141,10 +141,10 @@ GROUP BY {key} HAVING count(*) >= 2"""
 
 DUPLICATE_KEY_REPORT_SQL = "\nUNION ALL\n".join([
     _dup("categories", "categories", "category_id"),
-    _dup("customers", "customer", "customer_id"),
+    _dup("customers", "customers", "customer_id"),
     _dup("departments", "departments", "department_id"),
     _dup("order_items", "order_items", "order_item_id"),
-    _dup("shop_orders", "orders", "order_id"),
+    _dup("shop_orders", "shop_orders", "order_id"),
     _dup("products", "products", "product_id"),
 ])
 
@@ -275,16 +275,18 @@ ANALYTICS_SQL = {
     "silver_quarantine": SILVER_QUARANTINE_SQL,
 }
 
-ORDER_TOTAL_GAP_SQL = _with(SALES) + f""",
-l AS (SELECT order_item_order_id AS order_id, {money_sum_sql('order_item_subtotal')} AS line_total,
-             {_exact('order_item_subtotal')} AS le
-      FROM clean_order_items GROUP BY 1),
-j AS (SELECT order_id, {money_sum_sql('order_item_subtotal')} AS joined_total,
-             {_exact('order_item_subtotal')} AS je
-      FROM sales GROUP BY 1)
-SELECT l.order_id, l.line_total, coalesce(j.joined_total, 0.0) AS joined_total,
-       CAST(round(coalesce(l.le, 0) - coalesce(j.je, 0), 2) AS DOUBLE) AS gap
-FROM l LEFT JOIN j ON j.order_id = l.order_id
-WHERE round(coalesce(l.le, 0) - coalesce(j.je, 0), 2) <> 0"""
+ORDER_TOTAL_GAP_SQL = _with() + f""",
+l AS (SELECT li.*, order_item_order_id IN (SELECT order_id FROM clean_orders)
+             AND order_item_product_id IN (
+               SELECT product_id FROM clean_products p
+               JOIN clean_categories c ON c.category_id = p.product_category_id) AS reached
+      FROM clean_order_items li),
+g AS (SELECT order_item_order_id AS order_id, {money_sum_sql('order_item_subtotal')} AS line_total,
+             {_exact('CASE WHEN NOT reached THEN order_item_subtotal END')} AS lost FROM l GROUP BY 1),
+j AS (SELECT order_item_order_id AS order_id, {money_sum_sql('order_item_subtotal')} AS joined_total
+      FROM l WHERE reached GROUP BY 1)
+SELECT g.order_id, g.line_total, coalesce(j.joined_total, 0.0) AS joined_total,
+       CAST(round(lost, 2) AS DOUBLE) AS gap
+FROM g LEFT JOIN j ON j.order_id = g.order_id WHERE round(lost, 2) <> 0"""
 
 ANALYTICS_SQL["order_total_gap"] = ORDER_TOTAL_GAP_SQL

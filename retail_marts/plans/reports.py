@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions import dates, money, text
 from ..operators import joins
+from ..operators.skew import salted_join
 
 
 def orders_per_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def order_sales_from(dated: DataFrame, dim: DataFrame, sort: bool = True) -> Dat
     product and category rows.
     """
     mult = joins.product_multiplicity(dim)
-    matched = dated.join(mult, F.col("product_id") == F.col("mp_product_id"), "inner")
+    matched = salted_join(dated, mult, "product_id", "mp_product_id", "order_id")
     # A product id held by several dimension rows repeats its lines, as the join would.
     weighted = matched.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("multiplicity"))))
     df = (weighted.groupBy("order_date", F.col("order_id").alias("ORDER_ID"))

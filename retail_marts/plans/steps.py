@@ -171,21 +171,18 @@ def fn_round(order_items: DataFrame) -> DataFrame:
 
 # --- SQL over named views ----------------------------------------------------
 
-MONTHLY_UNITS_OVER_VIEWS = """
-SELECT date_format(O.order_date, 'yyyyMM') AS PERIOD, upper(C.category_name) AS CATEGORY_NAME,
-       sum(OI.order_item_quantity) AS Q_ITEM
-FROM order_items OI
-JOIN orders O ON O.order_id = OI.order_item_order_id
-JOIN products P ON P.product_id = OI.order_item_product_id
-JOIN categories C ON C.category_id = P.product_category_id
-GROUP BY date_format(O.order_date, 'yyyyMM'), upper(C.category_name)
-ORDER BY PERIOD
+STATUS_MIX = """
+SELECT order_status, count(*) AS orders, count(DISTINCT order_customer_id) AS customers,
+       min(order_date) AS first_date, max(order_date) AS last_date
+FROM {orders}
+WHERE order_customer_id IN (SELECT customer_id FROM {customer} WHERE customer_state = 'CA')
+GROUP BY order_status
 """
 
 
-def sql_over_views(spark: SparkSession, tables: dict[str, DataFrame],
-                   query: str = MONTHLY_UNITS_OVER_VIEWS) -> DataFrame:
-    """Name each table as a session view and run ``query`` over them."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query)
+def sql_over_views(spark: SparkSession, tables: dict[str, DataFrame], query: str = STATUS_MIX) -> DataFrame:
+    """Run ``query`` over ``tables``, which it names in braces.
+
+    Names hold for this query only, so the session's own views stay as they are.
+    """
+    return spark.sql(query, **tables)

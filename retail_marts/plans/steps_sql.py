@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .report_sql import (MONTHLY_CATEGORY_UNITS_SQL, QUARTERLY_CATEGORY_REVENUE_SQL, _with,
+from .report_sql import (QUARTERLY_CATEGORY_REVENUE_SQL, _with,
                          mean_cents_sql, money_sum_sql, upper_sql)
 
 PROJECT_COLUMNS_SQL = _with() + """
@@ -103,7 +103,13 @@ TABLE_OVERWRITE_SCHEMA_SQL = QUARTERLY_CATEGORY_REVENUE_SQL
 
 PUBLISH_TABLE_SQL = _with() + "SELECT * FROM clean_categories"
 
-SQL_OVER_VIEWS_SQL = MONTHLY_CATEGORY_UNITS_SQL
+SQL_OVER_VIEWS_SQL = _with() + """
+SELECT o.order_status, count(*) AS orders, count(DISTINCT o.order_customer_id) AS customers,
+       min(o.order_date) AS first_date, max(o.order_date) AS last_date
+FROM clean_orders o
+WHERE EXISTS (SELECT 1 FROM clean_customer c
+              WHERE c.customer_id = o.order_customer_id AND c.customer_state = 'CA')
+GROUP BY o.order_status"""
 
 # Query name -> SQL, for the test suite.
 STEPS_SQL = {

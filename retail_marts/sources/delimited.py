@@ -5,8 +5,8 @@ reader in permissive mode: fields bind by position, short rows are padded
 with nulls and long rows cut, an empty field is null, a field that is not a
 valid value of its type becomes null while its row stays, NaN and Infinity
 are valid doubles, and lines that are empty or only white space are
-skipped. Dates read as the calendar date of a leading ``yyyy-MM-dd``, with
-or without a time after it.
+skipped. A date is ``yyyy-MM-dd``, alone or with a space and a time after it;
+every other form, and a day that does not exist, is null.
 """
 
 from __future__ import annotations
@@ -20,13 +20,26 @@ from ..tables import TableSpec
 CSV_OPTIONS = {"header": "false", "mode": "PERMISSIVE", "quote": '"', "encoding": "UTF-8"}
 
 
+# Spark's own date parser also takes a lone year, or a date with any text after it.
+DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?$"
+
+
+def whole_date(text: Column) -> Column:
+    """The date a text field stands for, null unless the whole field has the form of one."""
+    return F.when(text.rlike(DATE_FORM), F.substring(text, 1, 10).try_cast("date"))
+
+
+def dates_as_text(schema: T.StructType) -> tuple[T.StructType, list[str]]:
+    dates = [f.name for f in schema if isinstance(f.dataType, T.DateType)]
+    return T.StructType([T.StructField(f.name, T.StringType()) if f.name in dates else f for f in schema]), dates
+
+
 def read_delimited(spark: SparkSession, path: str, spec: TableSpec,
                    sep: str | None = None, schema: T.StructType | None = None) -> DataFrame:
     """Read the delimited files under ``path`` with the spec's schema and separator."""
-    return (spark.read.options(**CSV_OPTIONS)
-                 .option("sep", sep or spec.sep)
-                 .schema(schema or spec.schema)
-                 .csv(path))
+    as_text, dates = dates_as_text(schema or spec.schema)
+    rows = spark.read.options(**CSV_OPTIONS).option("sep", sep or spec.sep).schema(as_text).csv(path)
+    return rows.withColumns({c: whole_date(F.col(c)) for c in dates})
 
 
 def parse_line(line: Column, spec: TableSpec) -> Column:
@@ -35,7 +48,12 @@ def parse_line(line: Column, spec: TableSpec) -> Column:
     Same parser and options as :func:`read_delimited`, for lines that are
     already rows of a table (landed lines, streams).
     """
-    return F.from_csv(line, spec.ddl, {**CSV_OPTIONS, "sep": spec.sep})
+    as_text, dates = dates_as_text(spec.schema)
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in as_text)
+    parsed = F.from_csv(line, ddl, {**CSV_OPTIONS, "sep": spec.sep})
+    for name in dates:
+        parsed = parsed.withField(name, whole_date(parsed[name]))
+    return parsed
 
 
 def parse_line_as_text(line: Column, spec: TableSpec, extra: int = 0) -> Column:

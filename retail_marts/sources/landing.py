@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from ..functions.text import is_blank
 from ..tables import TableSpec
 from .delimited import parse_line, read_delimited
+from .lake import make_dirs
 
 
 def restore_files(landing: DataFrame, root: str) -> str:
@@ -47,6 +48,7 @@ def read_restored(spark: SparkSession, root: str, spec: TableSpec,
     the folder name.
     """
     path = entity_path(root, spec)
+    make_dirs(spark, path)  # an entity without files is an empty table
     if not with_file_name:
         # The folder names still surface as a column; keep the spec's columns only.
         return read_delimited(spark, path, spec).select(*spec.columns)

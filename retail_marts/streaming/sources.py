@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.delimited import CSV_OPTIONS
+from ..sources.delimited import CSV_OPTIONS, dates_as_text, whole_date
 from ..sources.raw import LANDING_SCHEMA
 from ..tables import TableSpec
 
@@ -20,10 +20,12 @@ def entity_file_stream(spark: SparkSession, root: str, spec: TableSpec,
     checkpoint, so a restarted query continues with new files only.
     """
     schema = T.StructType([*spec.schema.fields, T.StructField("file_name", T.StringType())])
-    reader = spark.readStream.schema(schema).options(**CSV_OPTIONS).option("sep", spec.sep)
+    as_text, dates = dates_as_text(schema)
+    reader = spark.readStream.schema(as_text).options(**CSV_OPTIONS).option("sep", spec.sep)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(f"{root.rstrip('/')}/entity={spec.entity}")
+    rows = reader.csv(f"{root.rstrip('/')}/entity={spec.entity}")
+    return rows.withColumns({c: whole_date(F.col(c)) for c in dates})
 
 
 def landing_stream(spark: SparkSession, root: str,

@@ -1,11 +1,13 @@
-"""The hot-key split join equals a plain inner join, on both of its paths."""
+"""The salted join equals a plain join on a key that holds most rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from retail_marts.operators.skew import hot_keys, skew_split_join
+from retail_marts.operators.skew import salted_join
 
 
-def test_split_join_equals_plain_join(spark):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_plain_join(spark, how):
     # Made-up lines: key 7 holds most rows, key 3 has two dimension rows, 99 has none.
     big = spark.createDataFrame(
         [(i, 7 if i % 3 else (i % 11)) for i in range(600)] + [(1000, None), (1001, 99)],
@@ -13,10 +15,7 @@ def test_split_join_equals_plain_join(spark):
     small = spark.createDataFrame(
         [(k, f"p{k}") for k in range(11)] + [(3, "p3-copy"), (None, "no-id")],
         "product_id long, name string")
-    plain = big.join(small, F.col("product") == F.col("product_id"))
-    hot = hot_keys(big, "product", 0.05)
-    assert 7 in hot
-    for cap in (1_000_000, 0):
-        split = skew_split_join(big, small, "product", "product_id", hot, max_hot_rows=cap)
-        assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
-    assert skew_split_join(big, small, "product", "product_id", []).count() == plain.count()
+    plain = big.join(small, F.col("product") == F.col("product_id"), how)
+    salted = salted_join(big, small, "product", "product_id", "line_id", how=how)
+    assert salted.columns == plain.columns
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
