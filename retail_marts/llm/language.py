@@ -83,13 +83,13 @@ def train(shares: np.ndarray, labels: np.ndarray, languages: list[str], rejected
     """Fit the model; every fifth text is held back to calibrate it."""
     rng = np.random.default_rng(seed)
     held = np.arange(len(labels)) % 5 == 4
-    x, y = shares[~held], labels[~held]
+    x, y, learned = shares, labels, np.flatnonzero(~held)
     embeddings = rng.normal(0, 1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     linear = np.zeros((DIMENSIONS, len(languages)), np.float32)
     bias = np.zeros(len(languages), np.float32)
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
-        for batch in np.array_split(rng.permutation(len(y)), max(1, len(y) // 32)):
+        for batch in np.array_split(rng.permutation(learned), max(1, len(learned) // 32)):
             average = x[batch] @ embeddings
             z = average @ linear + bias
             e = np.exp(z - z.max(axis=1, keepdims=True))
@@ -133,18 +133,23 @@ def fit_languages(docs: DataFrame, usable: Column, most_texts: int = 2_000) -> L
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(2).to_pylist()
-            shares = [bucket_shares([t])[0].tobytes() for t in texts]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(shares, pa.binary())],
-                                             ["key", "lang", "shares"])
+            shares = [bucket_shares([t])[0] for t in texts]
+            used = [np.flatnonzero(s).astype(np.int16) for s in shares]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array([u.tobytes() for u in used], pa.binary()),
+                 pa.array([s[u].tobytes() for s, u in zip(shares, used)], pa.binary())],
+                ["key", "lang", "buckets", "shares"])
 
     rows = (labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")  # most_texts ids
-            .select("key", "lang", "text").mapInArrow(count, "key long, lang string, shares binary").toArrow())
+            .select("key", "lang", "text").mapInArrow(count, "key long, lang string, buckets binary, shares binary").toArrow())
     if not len(rows) or not languages:
         return LanguageModel([], np.zeros((BUCKETS, 1), np.float32), np.zeros(1, np.float32))
     rows = rows.filter(pa.compute.is_in(rows["lang"], pa.array(languages))).sort_by([("key", "ascending"), ("lang", "ascending")])
     number = {lang: i for i, lang in enumerate(languages)}
     labels = np.array([number[x] for x in rows["lang"].to_pylist()])
-    shares = np.stack([np.frombuffer(b, np.float32) for b in rows["shares"].to_pylist()])
+    shares = np.zeros((len(labels), BUCKETS), np.float32)
+    for row, used, values in zip(shares, rows["buckets"], rows["shares"]):
+        row[np.frombuffer(used.as_py(), np.int16)] = np.frombuffer(values.as_py(), np.float32)
     return train(shares, labels, languages)
 
 
