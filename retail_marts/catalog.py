@@ -8,13 +8,16 @@ do, so any report can be run on its own.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import jobs
+from . import jobs, landed_jobs
 from . import tables as t
 from .operators import joins, merge, quality
-from .plans import analytics, estimates, landing_checks, models, reports, steps
+from .plans import (analytics, estimates, exports, landed_changes, landing_checks, models, reports,
+                    steps)
 from .session import new_work_dir
 from .sources import raw
 from .streaming import jobs as stream_jobs
@@ -77,8 +80,10 @@ def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw order lines that silver rejects, with the rules each one fails."""
-    return quality.quarantine(raw.load_raw(spark, data_dir, t.ORDER_ITEMS), t.ORDER_ITEMS)
+    """Store the rows of all six tables that silver rejects; returns those of order lines."""
+    lake = jobs.Lake(f"{new_work_dir(spark, 'quarantine')}/lake")
+    landed_jobs.quarantine_tables(raw.load_all_raw(spark, data_dir), lake)
+    return lake.read(spark, "quarantine", t.ORDER_ITEMS.name)
 
 
 def silver_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,6 +358,11 @@ def category_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.category_month_over_month(monthly_category_units(spark, data_dir))
 
 
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products in class A, B or C by their part in total revenue."""
+    return analytics.product_abc_classes(_clean(spark, data_dir, t.ORDER_ITEMS))
+
+
 def basket_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of orders per line count."""
     return analytics.basket_size_histogram(_clean(spark, data_dir, t.ORDER_ITEMS))
@@ -386,49 +396,116 @@ def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_checks.resent_files(raw.load_landing(spark, data_dir))
 
 
+def _silver_lake(spark: SparkSession, data_dir: str, purpose: str, *specs: t.TableSpec) -> jobs.Lake:
+    """A new lake whose silver layer holds the clean snapshot of the given tables."""
+    lake = jobs.Lake(f"{new_work_dir(spark, purpose)}/lake")
+    for spec in specs:
+        jobs.publish(_clean(spark, data_dir, spec), lake, "silver", spec.name)
+    return lake
+
+
 def landing_reject_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed order and line rows failing the silver rules, with file and line."""
-    orders = landing_checks.reject_lines(_landed(spark, data_dir, t.ORDERS, clean=False), t.ORDERS)
-    items = landing_checks.reject_lines(_landed(spark, data_dir, t.ORDER_ITEMS, clean=False),
-                                        t.ORDER_ITEMS)
+    """Quarantine landed order and line rows failing the silver rules; the others enter silver."""
+    landing = raw.load_landing(spark, data_dir)
+    lake = _silver_lake(spark, data_dir, "landing-rejects", t.ORDERS, t.ORDER_ITEMS)
+    orders = landed_jobs.quarantine_landed(landing, lake, t.ORDERS)
+    items = landed_jobs.quarantine_landed(landing, lake, t.ORDER_ITEMS)
+    landed_jobs.merge_latest(landing, lake, t.ORDERS)
+    landed_jobs.merge_order_lines(landing, lake)
     return orders.unionByName(items)
 
 
+def _upsert(spark: SparkSession, data_dir: str, spec: t.TableSpec) -> DataFrame:
+    lake = _silver_lake(spark, data_dir, f"upsert-{spec.name}", spec)
+    return landed_jobs.merge_latest(raw.load_landing(spark, data_dir), lake, spec)
+
+
 def upsert_orders_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver orders with landed versions merged in by order id."""
-    return merge.upsert_latest(_clean(spark, data_dir, t.ORDERS),
-                               _landed(spark, data_dir, t.ORDERS), t.ORDERS.key)
+    """Stored silver orders after merging the landed files by order id."""
+    return _upsert(spark, data_dir, t.ORDERS)
 
 
 def upsert_customers_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver customers with landed versions merged in by customer id."""
-    return merge.upsert_latest(_clean(spark, data_dir, t.CUSTOMER),
-                               _landed(spark, data_dir, t.CUSTOMER), t.CUSTOMER.key)
+    """Stored silver customers after merging the landed files by customer id."""
+    return _upsert(spark, data_dir, t.CUSTOMER)
 
 
 def upsert_products_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver products with landed versions merged in by product id."""
-    return merge.upsert_latest(_clean(spark, data_dir, t.PRODUCTS),
-                               _landed(spark, data_dir, t.PRODUCTS), t.PRODUCTS.key)
+    """Stored silver products after merging the landed files by product id."""
+    return _upsert(spark, data_dir, t.PRODUCTS)
 
 
 def customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer version with its validity interval."""
-    return merge.scd2_history(_clean(spark, data_dir, t.CUSTOMER),
-                              _landed(spark, data_dir, t.CUSTOMER), t.CUSTOMER.key)
+    """Stored history of every customer version with its validity interval."""
+    lake = jobs.Lake(f"{new_work_dir(spark, 'customer-history')}/lake")
+    return landed_jobs.merge_customer_history(raw.load_landing(spark, data_dir), _clean(spark, data_dir, t.CUSTOMER),
+                                              lake)
 
 
 def quarterly_category_revenue_with_landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarterly report after merging landed orders, lines and products into silver."""
-    orders = upsert_orders_from_landing(spark, data_dir)
-    products = upsert_products_from_landing(spark, data_dir)
-    first_lines = merge.pick_version(_landed(spark, data_dir, t.ORDER_ITEMS), t.ORDER_ITEMS.key,
-                                     t.ORDER_ITEMS.columns, latest=False)
-    lines = _clean(spark, data_dir, t.ORDER_ITEMS).unionByName(
-        first_lines.select(*t.ORDER_ITEMS.columns))
-    dim = joins.product_dimension(products, _clean(spark, data_dir, t.CATEGORIES))
-    daily = reports.daily_product_totals(joins.dated_lines(lines, orders))
-    return reports.quarterly_category_revenue_from(daily, dim)
+    """The stored quarterly report, rebuilt after merging landed files into silver."""
+    landing = raw.load_landing(spark, data_dir)
+    lake = _silver_lake(spark, data_dir, "landed-revenue", t.ORDERS, t.ORDER_ITEMS, t.PRODUCTS, t.CATEGORIES)
+    orders, products = (landed_jobs.merge_latest(landing, lake, spec) for spec in (t.ORDERS, t.PRODUCTS))
+    dim = joins.product_dimension(products, lake.read(spark, "silver", t.CATEGORIES.name))
+    daily = reports.daily_product_totals(joins.dated_lines(landed_jobs.merge_order_lines(landing, lake), orders))
+    return jobs.publish(reports.quarterly_category_revenue_from(daily, dim), lake, "gold",
+                        reports.STORED_NAMES["quarterly_category_revenue"], replace_schema=True)
+
+
+def landed_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per quarter as published, with the landed files merged, and the change."""
+    landing = raw.load_landing(spark, data_dir)
+    specs = (t.ORDER_ITEMS, t.ORDERS, t.PRODUCTS, t.CATEGORIES)
+    lake = _silver_lake(spark, data_dir, "restatement", *specs)
+    lines, orders, products, categories = (lake.read(spark, "silver", spec.name) for spec in specs)
+    merged_orders, merged_products = (landed_jobs.merge_latest(landing, lake, spec) for spec in (t.ORDERS, t.PRODUCTS))
+    return landed_changes.revenue_restatement(
+        (lines, orders, joins.product_dimension(products, categories)),
+        (landed_jobs.merge_order_lines(landing, lake), merged_orders,
+         joins.product_dimension(merged_products, categories)))
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each status change that landed files bring to an order."""
+    return landed_changes.order_status_transitions(_clean(spark, data_dir, t.ORDERS),
+                                                   _landed(spark, data_dir, t.ORDERS))
+
+
+def landed_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge landed files into a full lake, refresh its reports and count the changed rows."""
+    lake = _silver_lake(spark, data_dir, "landed-refresh", *t.ALL)
+    jobs.run_gold(spark, {spec.name: lake.read(spark, "silver", spec.name) for spec in t.ALL}, lake)
+    return landed_jobs.refresh_gold(raw.load_landing(spark, data_dir), lake)
+
+
+# --- exports ----------------------------------------------------------------
+
+def sales_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a star schema of the clean tables; returns its fact table."""
+    lake = jobs.Lake(f"{new_work_dir(spark, 'star')}/lake")
+    customers = jobs.publish(exports.customer_dimension(_clean(spark, data_dir, t.CUSTOMER)), lake, "star", "customers")
+    products = jobs.publish(
+        exports.product_dimension(*[_clean(spark, data_dir, s) for s in (t.PRODUCTS, t.CATEGORIES, t.DEPARTMENTS)]),
+        lake, "star", "products")
+    facts = exports.sales_facts(dedupe_order_items(spark, data_dir), _clean(spark, data_dir, t.ORDERS), customers,
+                                products)
+    return jobs.publish(facts, lake, "star", "sales")
+
+
+def pseudonymised_orders_export(spark: SparkSession, data_dir: str, secret: bytes | None = None) -> DataFrame:
+    """Store orders and customers under keyed hashes of the customer id; returns the orders.
+
+    Pass the same ``secret`` to get the same keys again. Without one, a new
+    secret is drawn and forgotten, and nobody can link this export to others.
+    """
+    secret = secret or secrets.token_bytes(32)
+    lake = jobs.Lake(f"{new_work_dir(spark, 'pseudonymised')}/lake")
+    orders = exports.with_customer_key(_clean(spark, data_dir, t.ORDERS), "order_customer_id", secret)
+    customers = exports.with_customer_key(_clean(spark, data_dir, t.CUSTOMER), "customer_id", secret)
+    jobs.publish(customers.select("customer_key", "customer_city", "customer_state"), lake, "export", "customers")
+    return jobs.publish(orders.select("order_id", "order_date", "customer_key", "order_status"), lake, "export",
+                        "orders")
 
 
 # --- streams over landed deliveries -----------------------------------------

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from . import tables as t
 from .operators import joins, quality
 from .plans import reports
-from .session import ensure_checkpoint_dir
+from .session import new_work_dir
 from .sources.jdbc import JdbcTarget, write_jdbc
-from .sources.lake import overwrite_table, read_table
+from .sources.lake import overwrite_table, read_table, remove_dir
 from .sources.landing import read_restored
 
 
@@ -85,32 +85,40 @@ def run_gold(spark: SparkSession, silver: dict[str, DataFrame], lake: Lake,
              jdbc: JdbcTarget | None = None) -> DataFrame:
     """Build and store the seven reports; returns (report_name, row_count).
 
-    The one large join, order lines to orders, is evaluated once and
-    checkpointed to the shared folder. Per-order totals (for the three
-    average reports) and per-day product totals (for the monthly unit and
-    quarterly revenue reports) are each computed once from it and
-    checkpointed; the product dimension is joined only to those.
+    The one large join, order lines to orders, is evaluated once and kept in a
+    new work folder. Per-order totals (for the three average reports) and
+    per-day product totals (for the monthly unit and quarterly revenue
+    reports) are each computed once from it and kept there too; the product
+    dimension is joined only to those. The folder is deleted at the end.
     """
-    ensure_checkpoint_dir(spark)
-    dated = joins.dated_lines(silver["order_items"], silver["orders"]).checkpoint()
-    dim = joins.product_dimension(silver["products"], silver["categories"])
-    per_order = reports.order_sales_from(dated, dim, sort=False).checkpoint()
-    daily = reports.daily_product_totals(dated).checkpoint()
-    built = {
-        "orders_per_customer": reports.orders_per_customer(silver["orders"], silver["customer"]),
-        "monthly_category_units": reports.monthly_category_units_from(daily, dim),
-        "avg_order_value_daily": reports.avg_order_value_daily(per_order),
-        "avg_order_value_monthly": reports.avg_order_value_monthly(per_order),
-        "avg_order_value_yearly": reports.avg_order_value_yearly(per_order),
-        "large_canceled_orders": reports.large_canceled_orders(silver["order_items"],
-                                                               silver["orders"]),
-        "quarterly_category_revenue": reports.quarterly_category_revenue_from(daily, dim),
-    }
-    counts = []
-    for report, df in built.items():
-        name = reports.STORED_NAMES[report]
-        stored = publish(df, lake, "gold", name, jdbc, replace_schema=True)
-        counts.append((name, stored.count()))
+    work = new_work_dir(spark, "gold-steps")
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{work}/{name}")
+
+    try:
+        dated = kept(joins.dated_lines(silver["order_items"], silver["orders"]).drop("order_status"), "lines")
+        dim = joins.product_dimension(silver["products"], silver["categories"])
+        per_order = kept(reports.order_sales_from(dated, dim, sort=False), "orders")
+        daily = kept(reports.daily_product_totals(dated), "days")
+        built = {
+            "orders_per_customer": reports.orders_per_customer(silver["orders"], silver["customer"]),
+            "monthly_category_units": reports.monthly_category_units_from(daily, dim),
+            "avg_order_value_daily": reports.avg_order_value_daily(per_order),
+            "avg_order_value_monthly": reports.avg_order_value_monthly(per_order),
+            "avg_order_value_yearly": reports.avg_order_value_yearly(per_order),
+            "large_canceled_orders": reports.large_canceled_orders(silver["order_items"],
+                                                                   silver["orders"]),
+            "quarterly_category_revenue": reports.quarterly_category_revenue_from(daily, dim),
+        }
+        counts = []
+        for report, df in built.items():
+            name = reports.STORED_NAMES[report]
+            stored = publish(df, lake, "gold", name, jdbc, replace_schema=True)
+            counts.append((name, stored.count()))
+    finally:
+        remove_dir(spark, work)
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import dates, money, text
@@ -303,3 +303,48 @@ def order_total_gap(order_items: DataFrame, orders: DataFrame, dim: DataFrame) -
                         F.coalesce(F.when(~missing, F.col("reached")), F.lit(0.0)).alias("joined_total"),
                         F.when(missing, F.col("finite")).otherwise(F.col("lost")).alias("gap"))
                 .where(F.col("gap") != 0))
+
+
+def product_abc_classes(order_items: DataFrame, a_share: int = 80, b_share: int = 95) -> DataFrame:
+    """Products ranked by revenue, in class A, B or C by the revenue ranked before them.
+
+    A product is in A while those before it bring less than ``a_share``
+    percent of all revenue, in B while they bring less than ``b_share``.
+    Lines without a finite subtotal are left out. Running totals are taken
+    within slices of similar revenue and shifted by the totals of the slices
+    above, so no task sorts all products.
+    """
+    subtotal = "order_item_subtotal"
+    sold = (order_items.where(money.is_finite(subtotal)).groupBy(F.col("order_item_product_id").alias("product_id"))
+            .agg(F.coalesce(money.exact_sum(subtotal), F.lit(0).cast(money.EXACT)).alias("exact"),
+                 money.large_sum(subtotal).alias("large"))
+            .withColumn("value", money.total(F.col("exact"), F.col("large"), None))
+            .withColumn("slice", F.floor(F.log2("value") * 64)))
+    parts = [F.sum("exact").cast(money.EXACT).alias("exact"), F.sum("large").alias("large")]
+    slices = sold.groupBy("slice").agg(*parts)
+    above = Window.orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)  # one row per slice
+    whole = Window.partitionBy()
+    slices = slices.select("slice", *[F.sum(c).over(above).alias(f"above_{c}") for c in ("exact", "large")],
+                           *[F.sum(c).over(whole).alias(f"all_{c}") for c in ("exact", "large")])
+    inside = (Window.partitionBy("slice").orderBy(F.desc("value"), F.desc("exact"), "product_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def upto(c: str) -> Column:
+        zero = F.lit(0).cast(money.EXACT if c == "exact" else "double")
+        running = F.coalesce(F.col(f"above_{c}"), zero) + F.coalesce(F.sum(c).over(inside), zero)
+        return (running.cast(money.EXACT) if c == "exact" else running).alias(f"upto_{c}")
+
+    ranked = sold.join(slices, "slice").select("*", upto("exact"), upto("large"))
+    everything = money.total(F.col("all_exact"), F.col("all_large"), None)
+    share = money.total(F.col("upto_exact"), F.when(F.col("all_large").isNotNull(), F.col("upto_large")), None) / everything
+    before = (F.col("upto_exact") - F.col("exact")).cast(money.EXACT)
+    before_large = F.col("upto_large") - F.coalesce("large", F.lit(0.0))
+
+    def below(percent: int) -> Column:
+        # In whole decimals where there are no large amounts, so that no rounding moves a limit.
+        return F.when(F.col("all_large").isNull(), before * 100 < F.col("all_exact") * percent).otherwise(
+            100 * (before_large + before.cast("double")) < percent * everything)
+
+    return ranked.select("product_id", money.total(F.col("exact"), F.col("large")).alias("revenue"),
+                         share.alias("cumulative_share"),
+                         F.when(below(a_share), "A").when(below(b_share), "B").otherwise("C").alias("class"))

@@ -290,3 +290,16 @@ SELECT g.order_id, g.line_total, coalesce(j.joined_total, 0.0) AS joined_total,
 FROM g LEFT JOIN j ON j.order_id = g.order_id WHERE round(lost, 2) <> 0"""
 
 ANALYTICS_SQL["order_total_gap"] = ORDER_TOTAL_GAP_SQL
+
+PRODUCT_ABC_CLASSES_SQL = _with() + f""",
+g AS (SELECT order_item_product_id AS product_id, {_exact('order_item_subtotal')} AS exact
+      FROM clean_order_items WHERE isfinite(order_item_subtotal) GROUP BY 1),
+r AS (SELECT *, sum(exact) OVER (ORDER BY exact DESC, product_id ROWS UNBOUNDED PRECEDING) AS upto,
+             sum(exact) OVER () AS everything FROM g)
+SELECT product_id, CAST(round(exact, 2) AS DOUBLE) AS revenue,
+       CAST(upto AS DOUBLE) / CAST(everything AS DOUBLE) AS cumulative_share,
+       CASE WHEN (upto - exact) / everything < 0.80 THEN 'A'
+            WHEN (upto - exact) / everything < 0.95 THEN 'B' ELSE 'C' END AS class
+FROM r"""
+
+ANALYTICS_SQL["product_abc_classes"] = PRODUCT_ABC_CLASSES_SQL

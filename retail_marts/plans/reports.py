@@ -80,6 +80,13 @@ def quarterly_category_revenue_from(daily: DataFrame, dim: DataFrame) -> DataFra
             .select("YEAR", "TRIMESTER", "CATEGORY_NAME", money.finish_money().alias("TOTAL")))
 
 
+def quarterly_revenue_from(daily: DataFrame, dim: DataFrame) -> DataFrame:
+    """Revenue per quarter over all categories, rounded once, from daily product totals."""
+    keys = {"YEAR": F.year("order_date"), "TRIMESTER": F.quarter("order_date")}
+    return (_per_category(daily, dim, keys).groupBy(*keys).agg(*money.merge_money_parts())
+            .select(*keys, money.finish_money().alias("TOTAL")))
+
+
 def order_sales_from(dated: DataFrame, dim: DataFrame, sort: bool = True) -> DataFrame:
     """Order totals over lines whose product and category survive, per order date.
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from .sources.lake import make_dirs
+
 # Settings every job relies on: runtime re-planning, skew splitting for joins
 # on hot keys, and UTC so that dates derived from instants do not depend on
 # the machine.
@@ -63,8 +64,7 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     root = shared_dir(spark)
     path = f"{root}/retail-marts/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    make_dirs(spark, path)
     return path
 
 

@@ -39,6 +39,12 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself made in this run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest committed version of the table at ``path``, if any."""
     fs, base = _fs(spark, f"{path.rstrip('/')}/{VERSIONS}")
