@@ -170,3 +170,31 @@ def finish_money(prefix: str = "m", scale: int | None = 2) -> Column:
              .when(pos, _pos_inf())
              .when(neg, _neg_inf())
              .otherwise(value))
+
+
+# --- running sums ------------------------------------------------------------
+# A running total adds and takes back amounts. Flags cannot be taken back, so
+# special amounts are counted.
+CHANGE_COLUMNS = "exact decimal(38,18), large double, n_large long, n_nan long, n_pos long, n_neg long"
+
+
+def change_parts(c: str | Column, sign: str) -> list[Column]:
+    """Aggregates: by how much amounts with ``sign`` 1 (added) or -1 (taken back) change a sum."""
+    x, s = _col(c), F.col(sign)
+    large = is_finite(x) & (F.abs(x) >= LARGE)
+
+    def count(condition: Column) -> Column:
+        return F.sum(F.when(condition, s).otherwise(0))
+
+    exact = F.when(F.abs(x) < LARGE, F.when(s > 0, x.try_cast(EXACT)).otherwise((-x).try_cast(EXACT)))
+    return [F.coalesce(F.sum(exact), F.lit(0)).cast(EXACT).alias("exact"),
+            F.coalesce(F.sum(F.when(large, x * s)), F.lit(0.0)).alias("large"),
+            count(large).alias("n_large"), count(F.isnan(x)).alias("n_nan"),
+            count(x == _pos_inf()).alias("n_pos"), count(x == _neg_inf()).alias("n_neg")]
+
+
+def changed_sum(scale: int | None = None) -> Column:
+    """Aggregate: the sum that rows of :func:`change_parts` add up to."""
+    nan, pos, neg, n_large = (F.sum(c) > 0 for c in ("n_nan", "n_pos", "n_neg", "n_large"))
+    value = total(F.sum("exact").cast(EXACT), F.when(n_large, F.sum("large")), scale)
+    return F.when(nan | (pos & neg), _nan()).when(pos, _pos_inf()).when(neg, _neg_inf()).otherwise(value)

@@ -20,6 +20,7 @@ from .. import tables as t
 from ..functions import dates, money, text
 from ..functions.text import is_blank
 from ..operators import quality
+from ..operators.joins import product_dimension
 from . import replay, sinks
 from .state import first_versions, resolve_latest
 from ..sources.lake import make_dirs
@@ -43,12 +44,13 @@ def replay_and_run(landing: DataFrame, work: str, batches: int,
                 raise q.exception()
 
 
-def _clean_stream(spark: SparkSession, source: str, spec: t.TableSpec) -> DataFrame:
+def _clean_stream(spark: SparkSession, source: str, spec: t.TableSpec,
+                  files_per_trigger: int | None = None) -> DataFrame:
     """Streamed landed rows of one entity, parsed, passing its silver rules.
 
     Keeps file_name, line_number and landed_at of every row.
     """
-    return quality.clean(parse_landed(landing_stream(spark, source), spec), spec)
+    return quality.clean(parse_landed(landing_stream(spark, source, files_per_trigger), spec), spec)
 
 
 def landing_ingest(spark: SparkSession, landing: DataFrame, work: str, batches: int = 3) -> DataFrame:
@@ -90,53 +92,65 @@ def incremental_bronze(spark: SparkSession, landing: DataFrame, work: str,
                             .parquet(f"{work}/bronze/{spec.name}") for spec in t.ALL}
 
 
-def hourly_landing_volume(spark: SparkSession, landing: DataFrame, work: str,
-                          batches: int = 3) -> DataFrame:
+def hourly_landing_volume(spark: SparkSession, landing: DataFrame, work: str, batches: int = 3,
+                          files_per_trigger: int | None = None) -> DataFrame:
     """Lines and files per entity and hour of arrival, blank lines left out.
 
-    All lines of a file share its arrival instant, so a file falls in one
-    window and one delivery batch; each micro-batch's per-window counts of
-    lines and distinct files therefore add up across batches.
+    Each micro-batch stores its number of lines per delivered file and window.
+    However the lines of a file are spread over micro-batches, these add up,
+    and the file counts once.
     """
     table = f"{work}/hourly_parts"
-    schema = "entity string, window_start timestamp, lines long, files long"
+    schema = "entity string, window_start timestamp, file_name string, lines long"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parts = (batch.groupBy("entity", F.window("landed_at", "1 hour").start.alias("window_start"))
-                      .agg(F.count(F.lit(1)).alias("lines"),
-                           F.count_distinct("file_name").alias("files")))
-        sinks.write_batch(parts, table, batch_id)
+        start = F.window("landed_at", "1 hour").start.alias("window_start")
+        sinks.write_batch(batch.groupBy("entity", start, "file_name").agg(F.count(F.lit(1)).alias("lines")),
+                          table, batch_id)
 
     def start(source: str):
-        lines = landing_stream(spark, source).where(~is_blank("line"))
+        lines = landing_stream(spark, source, files_per_trigger).where(~is_blank("line"))
         return [lines.writeStream.foreachBatch(write)
                      .option("checkpointLocation", f"{work}/_checkpoints/hourly")]
 
     replay_and_run(landing, work, batches, start, as_files=False)
-    parts = sinks.read_batches(spark, table, schema)
-    return (parts.groupBy("entity", "window_start")
-                 .agg(F.sum("lines").alias("lines"), F.sum("files").alias("files"))
+    files = (sinks.read_batches(spark, table, schema).groupBy("entity", "window_start", "file_name")
+                  .agg(F.sum("lines").alias("lines")))
+    return (files.groupBy("entity", "window_start")
+                 .agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("files"))
                  .select("entity", "window_start",
                          (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
                          "lines", "files"))
 
 
 def _first_version_stream(spark: SparkSession, landing: DataFrame, work: str, batches: int,
-                          spec: t.TableSpec, name: str) -> DataFrame:
+                          spec: t.TableSpec, name: str, files_per_trigger: int | None = None,
+                          on_change: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
     """Run a stream keeping the first landed version of each key of ``spec``.
 
-    Every micro-batch writes the current first versions of the keys it
-    touched into its own batch folder; the table of first versions is the
-    last version written per key.
+    Every micro-batch writes the first versions it changed into its own batch
+    folder; the table of first versions is the last one written per key.
+    ``on_change`` gets each batch's changes: new versions with ``sign`` 1 and,
+    where an earlier row arrived late, the versions they replace with -1.
     """
     table = f"{work}/{name}_first"
     schema = spec.ddl + ", file_name string, line_number long, landed_at timestamp"
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = sinks.write_batch(batch, table, batch_id)
+        if on_change is None:
+            return
+        changes = new.drop("replaces").withColumn("sign", F.lit(1))
+        replaced = new.where("replaces").select(spec.key)
+        if not replaced.isEmpty():  # only then are earlier versions read
+            old = sinks.read_batches(spark, table, schema, before=batch_id).join(replaced, spec.key, "left_semi")
+            changes = changes.unionByName(resolve_latest(old, spec.key).withColumn("sign", F.lit(-1)))
+        on_change(changes, batch_id)
+
     def start(source: str):
-        rows = _clean_stream(spark, source, spec).select(
+        rows = _clean_stream(spark, source, spec, files_per_trigger).select(
             *spec.columns, "file_name", "line_number", "landed_at")
-        return [first_versions(rows, spec.key).writeStream.outputMode("update")
-                    .foreachBatch(lambda df, batch_id: sinks.write_batch(df, table, batch_id))
+        return [first_versions(rows, spec.key).writeStream.outputMode("update").foreachBatch(write)
                     .option("checkpointLocation", f"{work}/_checkpoints/{name}")]
 
     replay_and_run(landing.where(F.col("entity") == spec.entity), work, batches, start,
@@ -151,30 +165,62 @@ def first_version_orders(spark: SparkSession, landing: DataFrame, work: str,
     return kept.select(*t.ORDERS.columns, "landed_at")
 
 
-def order_totals(spark: SparkSession, landing: DataFrame, work: str, batches: int = 3) -> DataFrame:
-    """Totals per order from streamed lines, each order line counted once.
+def stored_order_totals(spark: SparkSession, work: str) -> DataFrame:
+    """Totals per order as of the last micro-batch: the sum of what each batch changed."""
+    changes = sinks.read_batches(spark, f"{work}/order_totals", "order_id long, lines long, units long, "
+                                 f"{money.CHANGE_COLUMNS}")
+    return (changes.groupBy("order_id").agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"),
+                                            money.changed_sum().alias("total"))
+                   .where("lines > 0"))
+
+
+def order_totals(spark: SparkSession, landing: DataFrame, work: str, batches: int = 3,
+                 files_per_trigger: int | None = None) -> DataFrame:
+    """Running totals per order from streamed lines, each order line counted once.
 
-    The stream keeps the first landed version of every order line; the
-    totals are an aggregate over those versions, exact in decimals.
+    The stream keeps the first landed version of every order line. Each
+    micro-batch stores by how much it changes the totals of the orders it
+    touches, so its cost does not grow with the orders seen before.
     """
-    kept = _first_version_stream(spark, landing, work, batches, t.ORDER_ITEMS, "order_items")
-    return (kept.groupBy(F.col("order_item_order_id").alias("order_id"))
-                .agg(F.count(F.lit(1)).alias("lines"),
-                     F.sum("order_item_quantity").cast("long").alias("units"),
-                     money.money_sum_unrounded("order_item_subtotal").alias("total")))
+    def add(changes: DataFrame, batch_id: int) -> None:
+        per_order = (changes.groupBy(F.col("order_item_order_id").alias("order_id"))
+                            .agg(F.sum("sign").alias("lines"),
+                                 F.sum(F.col("sign") * F.col("order_item_quantity").cast("long")).alias("units"),
+                                 *money.change_parts("order_item_subtotal", "sign")))
+        sinks.write_batch(per_order, f"{work}/order_totals", batch_id)
+
+    _first_version_stream(spark, landing, work, batches, t.ORDER_ITEMS, "order_items", files_per_trigger, add)
+    return stored_order_totals(spark, work)
+
+
+def stored_category_units(spark: SparkSession, work: str) -> DataFrame:
+    """Units and lines per category as of the last micro-batch."""
+    changes = sinks.read_batches(spark, f"{work}/category_units", "CATEGORY_NAME string, units long, lines long")
+    return (changes.groupBy("CATEGORY_NAME").agg(F.sum("units").alias("units"), F.sum("lines").alias("lines"))
+                   .where("lines > 0"))
 
 
 def category_units(spark: SparkSession, landing: DataFrame, products: DataFrame,
-                   categories: DataFrame, work: str, batches: int = 3) -> DataFrame:
-    """Units and lines per upper-cased category from streamed, deduplicated order lines."""
-    kept = _first_version_stream(spark, landing, work, batches, t.ORDER_ITEMS, "order_items")
-    dim = (products.select("product_id", "product_category_id")
-                   .join(categories.select("category_id", "category_name"),
-                         F.col("product_category_id") == F.col("category_id")))
-    joined = kept.join(dim, kept.order_item_product_id == dim.product_id)
-    return (joined.groupBy(text.category_label().alias("CATEGORY_NAME"))
-                  .agg(F.sum("order_item_quantity").cast("long").alias("units"),
-                       F.count(F.lit(1)).alias("lines")))
+                   categories: DataFrame, work: str, batches: int = 3,
+                   files_per_trigger: int | None = None) -> DataFrame:
+    """Running units and lines per upper-cased category from streamed, deduplicated order lines.
+
+    Each micro-batch adds up its changes per product, then meets the product
+    and category tables, and stores by how much it changes each category.
+    """
+    dim = product_dimension(products, categories)
+
+    def add(changes: DataFrame, batch_id: int) -> None:
+        per_product = (changes.groupBy("order_item_product_id")
+                              .agg(F.sum(F.col("sign") * F.col("order_item_quantity").cast("long")).alias("units"),
+                                   F.sum("sign").alias("lines")))
+        joined = per_product.join(dim, F.col("order_item_product_id") == F.col("product_id"))
+        sinks.write_batch(joined.groupBy(text.category_label().alias("CATEGORY_NAME"))
+                                .agg(F.sum("units").alias("units"), F.sum("lines").alias("lines")),
+                          f"{work}/category_units", batch_id)
+
+    _first_version_stream(spark, landing, work, batches, t.ORDER_ITEMS, "order_items", files_per_trigger, add)
+    return stored_category_units(spark, work)
 
 
 def late_order_lines(spark: SparkSession, landing: DataFrame, work: str, batches: int = 3,

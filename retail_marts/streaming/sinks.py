@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+def write_batch(df: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Store a micro-batch's rows; returns them as stored, so that nothing computes them again."""
+    path = f"{table.rstrip('/')}/batch_id={batch_id}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_batches(spark: SparkSession, table: str, schema: str,
