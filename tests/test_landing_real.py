@@ -293,7 +293,7 @@ def test_customer_history(spark, odd, landing):
         versions = sorted(landed.get(cid, []))
         kept, prev = [], None
         for i, (rank, row) in enumerate(versions):
-            repeat = (row == prev) if i > 0 else (row in snap.get(cid, set()))
+            repeat = (row == prev) if i > 0 else (snap.get(cid) == {row})
             if not repeat:
                 kept.append((rank[0], row))
             prev = row
