@@ -126,7 +126,7 @@ def state_yearly_revenue(sales: DataFrame, customers: DataFrame) -> DataFrame:
     per_order = (sales.groupBy("order_customer_id", F.year("order_date").alias("YEAR"), "order_id")
                       .agg(*money.money_parts("order_item_subtotal")))
     c = customers.select("customer_id", "customer_state")
-    joined = per_order.join(c, per_order.order_customer_id == c.customer_id, "inner")
+    joined = salted_join(per_order, c, "order_customer_id", "customer_id", "order_id")
     return (joined.groupBy("customer_state", "YEAR")
                   .agg(*money.merge_money_parts(), F.count_distinct("order_id").alias("orders"))
                   .select("customer_state", "YEAR", money.finish_money().alias("revenue"),
@@ -191,8 +191,9 @@ def orphan_order_items(order_items: DataFrame, orders: DataFrame, products: Data
     order_ids = orders.select(F.col("order_id").alias("known_order")).distinct()
     product_ids = products.select(F.col("product_id").alias("known_product")).distinct()
     li = order_items.select("order_item_id", "order_item_order_id", "order_item_product_id")
-    flagged = (li.join(order_ids, li.order_item_order_id == order_ids.known_order, "left")
-                 .join(product_ids, li.order_item_product_id == product_ids.known_product, "left")
+    with_product = salted_join(li, product_ids, "order_item_product_id", "known_product", "order_item_order_id",
+                               how="left")
+    flagged = (with_product.join(order_ids, F.col("order_item_order_id") == F.col("known_order"), "left")
                  .select("order_item_id", "order_item_order_id", "order_item_product_id",
                          F.col("known_order").isNull().alias("missing_order"),
                          F.col("known_product").isNull().alias("missing_product")))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import dates, money, text
+from ..operators.skew import salted_join
 
 
 # --- projections and names ---------------------------------------------------
@@ -32,8 +33,8 @@ def rename_columns(order_items: DataFrame) -> DataFrame:
 
 def qualified_columns(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Aliased tables referred to as ``alias.column``."""
-    o, c = orders.alias("O"), customers.alias("C")
-    return (o.join(c, F.col("O.order_customer_id") == F.col("C.customer_id"), "inner")
+    o, c = orders.alias("O"), customers.select("customer_id", "customer_fname").alias("C")
+    return (salted_join(o, c, "O.order_customer_id", "C.customer_id", "O.order_id")
              .select(F.col("O.order_id").alias("ORDER_ID"),
                      F.col("C.customer_fname").alias("FIRST_NAME"),
                      F.col("O.order_status").alias("STATUS")))
@@ -67,7 +68,7 @@ def filter_conjunction(order_items: DataFrame) -> DataFrame:
 def join_orders_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order with its customer's name; unmatched orders drop."""
     c = customers.select("customer_id", text.full_name().alias("FULL_NAME"))
-    return (orders.join(c, orders.order_customer_id == c.customer_id, "inner")
+    return (salted_join(orders, c, "order_customer_id", "customer_id", "order_id")
                   .select("order_id", "order_date", "customer_id", "FULL_NAME"))
 
 
