@@ -15,9 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.topk import top_k_per_group
 from .grams import byte_blocks
 
 BUCKETS = 8192
@@ -126,9 +127,8 @@ def fit_languages(docs: DataFrame, usable: Column, most_texts: int = 2_000) -> L
     languages = [r["lang"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
                  .limit(most_texts // 10).collect()]
     each = most_texts // max(1, len(languages))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("key", "doc_id"))
-    chosen = (labelled.select("doc_id", "lang", F.xxhash64("text").alias("key")).withColumn("place", place)
-              .where(F.col("place") <= each).select("doc_id", "key"))
+    chosen = top_k_per_group(labelled.select("doc_id", "lang", F.xxhash64("text").alias("key")), ["lang"],
+                             [F.col("key"), F.col("doc_id")], each, "doc_id", buckets=16).select("doc_id", "key")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
