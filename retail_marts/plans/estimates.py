@@ -61,9 +61,9 @@ def frequent_product_sets(order_items: DataFrame, min_share: float = 0.005) -> D
     """Every product set contained in at least ``min_share`` of the orders.
 
     Each order becomes the set of its distinct product ids and Spark ML's
-    parallel FP-growth mines the frequent sets. With a support floor of
-    ``min_share`` at most 1 / ``min_share`` products can be frequent, so the
-    per-order work inside FP-growth is bounded however large a basket is.
+    parallel FP-growth mines the frequent sets. Products below the support
+    floor are dropped before it builds its trees; at most the mean number of
+    products per order / ``min_share`` can be above it.
     """
     baskets = (order_items.where(F.col("order_item_product_id").isNotNull())
                           .groupBy("order_item_order_id")
