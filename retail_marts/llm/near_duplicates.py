@@ -58,6 +58,8 @@ def link_leaf(codes: np.ndarray, max_distance: int) -> Iterator[tuple[int, np.nd
 
     Codes not yet reached are kept in order of their distance to a vantage
     point; each reached code is compared with those at a similar distance.
+    ``codes`` are unsigned: of negative numbers numpy counts the bits of the
+    absolute value.
     """
     away = np.bitwise_count(codes ^ codes[0]).astype(np.int64)
     order = np.argsort(away, kind="stable")
@@ -77,7 +79,7 @@ def link_leaf(codes: np.ndarray, max_distance: int) -> Iterator[tuple[int, np.nd
 
 def link_leaves(rows: Iterator[pd.DataFrame], max_distance: int) -> Iterator[pd.DataFrame]:
     """Links within each leaf, of rows (leaf, fingerprint) sorted by leaf."""
-    leaves, codes = np.empty(0, np.int64), np.empty(0, np.int64)
+    leaves, codes = np.empty(0, np.int64), np.empty(0, np.uint64)
 
     def link(leaves: np.ndarray, codes: np.ndarray) -> pd.DataFrame:
         starts = np.flatnonzero(np.r_[True, leaves[1:] != leaves[:-1]]) if len(leaves) else np.empty(0, np.int64)
@@ -89,11 +91,11 @@ def link_leaves(rows: Iterator[pd.DataFrame], max_distance: int) -> Iterator[pd.
             for code, others in link_leaf(codes[start:start + size], max_distance):
                 a.append(np.full(len(others), code))
                 b.append(others)
-        return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)})
+        return pd.DataFrame({"a": np.concatenate(a).view(np.int64), "b": np.concatenate(b).view(np.int64)})
 
     for part in rows:
         leaves = np.r_[leaves, part["leaf"].to_numpy()]
-        codes = np.r_[codes, part["fingerprint"].to_numpy()]
+        codes = np.r_[codes, part["fingerprint"].to_numpy().astype(np.uint64)]
         if len(leaves):
             ended = np.searchsorted(leaves, leaves[-1])  # the last leaf may go on
             yield link(leaves[:ended], codes[:ended])
