@@ -3,9 +3,10 @@
 A text is the average of the embeddings of its character trigrams, hashed into
 a fixed number of buckets; a linear layer and a softmax turn the average into
 probabilities. Both are trained together by stochastic gradient descent on a
-bounded sample of labelled texts. Held-back texts of that sample then set the
-temperature of the probabilities and the lowest one to accept, so that about a
-stated part of texts like them is rejected.
+bounded sample of labelled texts. One text in ``HELD_BACK`` is never learned
+from. Those in the sample set the temperature of the probabilities. The scores
+of all of them set the lowest one to accept, so that about a stated part of
+texts like them is rejected.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ BUCKETS = 8192
 DIMENSIONS = 16
 PAD = b"  "
 UNKNOWN = "und"
+HELD_BACK = 5
 
 # Case, digits and punctuation say little about a language.
 FOLD = np.full(256, 32, np.uint32)
@@ -79,11 +81,11 @@ class LanguageModel:
         return self.probabilities(total / grams[:, None])
 
 
-def train(shares: np.ndarray, labels: np.ndarray, languages: list[str], rejected: float = 0.002,
+def train(shares: np.ndarray, labels: np.ndarray, languages: list[str], held: np.ndarray,
           epochs: int = 20, rate: float = 4.0, seed: int = 5) -> LanguageModel:
-    """Fit the model; every fifth text is held back to calibrate it."""
+    """Fit the model; texts where ``held`` is true only set its temperature."""
     rng = np.random.default_rng(seed)
-    held = np.arange(len(labels)) % 5 == 4
+    held = held & np.isin(labels, labels[~held])  # a language is learned even if all its texts were held back
     x, y, learned = shares, labels, np.flatnonzero(~held)
     embeddings = rng.normal(0, 1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     linear = np.zeros((DIMENSIONS, len(languages)), np.float32)
@@ -105,23 +107,24 @@ def train(shares: np.ndarray, labels: np.ndarray, languages: list[str], rejected
     if held.any():
         averages, y = shares[held] @ model.scores, labels[held]
 
-        def truth(t: float) -> np.ndarray:
+        def loss(t: float) -> float:
             model.temperature = t
-            return model.probabilities(averages)[np.arange(len(y)), y]
-        model.temperature = min(np.geomspace(0.1, 10, 21), key=lambda t: -np.log(truth(t) + 1e-12).mean())
-        # The rank that makes a new text as likely as stated to fall below.
-        if rank := int(rejected * (len(y) + 1)):
-            model.lowest = float(np.sort(truth(model.temperature))[rank - 1])
+            return -np.log(model.probabilities(averages)[np.arange(len(y)), y] + 1e-12).mean()
+        model.temperature = min(np.geomspace(0.1, 10, 21), key=loss)
     return model
 
 
-def fit_languages(docs: DataFrame, usable: Column, most_texts: int = 2_000) -> LanguageModel:
+def fit_languages(docs: DataFrame, usable: Column, most_texts: int = 2_000, rejected: float = 0.002) -> LanguageModel:
     """Learn languages from ``text`` and ``lang`` of rows where ``usable`` holds.
 
     At most ``most_texts`` texts are used, the same number of each language as
     far as there are, chosen by a hash of the text. Only their trigram counts
     come to the driver. Rows without text or language are left out; without
     any, the model knows no language.
+
+    The part ``rejected`` of all held-back rows scores too low to be accepted.
+    If they are too few for such a part, the lowest of their scores is the
+    limit. A model of one language is sure of every text and rejects none.
     """
     labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     languages = [r["lang"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
@@ -150,7 +153,11 @@ def fit_languages(docs: DataFrame, usable: Column, most_texts: int = 2_000) -> L
     shares = np.zeros((len(labels), BUCKETS), np.float32)
     for row, used, values in zip(shares, rows["buckets"], rows["shares"]):
         row[np.frombuffer(used.as_py(), np.int16)] = np.frombuffer(values.as_py(), np.float32)
-    return train(shares, labels, languages)
+    model = train(shares, labels, languages, rows["key"].to_numpy() % HELD_BACK == 0)
+    held = labelled.where(F.pmod(F.xxhash64("text"), F.lit(HELD_BACK)) == 0)
+    lowest = identify_languages(held, model).agg(F.percentile_approx("score", rejected, 100_000)).first()[0]
+    model.lowest = lowest or 0.0  # null if no text was held back
+    return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
