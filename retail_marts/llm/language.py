@@ -41,6 +41,14 @@ def buckets(data: np.ndarray) -> np.ndarray:
     return (mixed >> np.uint32(19)).astype(np.int32)
 
 
+def dense(texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Rows of ``bucket_shares`` from the buckets and shares that are not zero."""
+    rows = np.zeros((len(texts), BUCKETS), np.float32)
+    for row, (used, shares) in zip(rows, texts):
+        row[used] = shares
+    return rows
+
+
 def bucket_shares(texts: list[str | None]) -> np.ndarray:
     """Each text's part of trigrams per bucket."""
     found = np.zeros((len(texts), BUCKETS), np.float32)
@@ -53,26 +61,32 @@ def bucket_shares(texts: list[str | None]) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """``scores`` is embeddings times the linear layer: each bucket's part in each language."""
+    """``scores`` times ``linear`` is each bucket's part in each language.
+
+    With few languages ``scores`` holds these parts and ``linear`` changes
+    nothing; with many it holds the embeddings, so it has ``DIMENSIONS``
+    columns at most.
+    """
 
     languages: list[str]
     scores: np.ndarray
+    linear: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
     lowest: float = 0.0
 
     def probabilities(self, averages: np.ndarray) -> np.ndarray:
-        z = (averages + self.bias) / self.temperature
+        z = (averages @ self.linear + self.bias) / self.temperature
         e = np.exp(z - z.max(axis=1, keepdims=True))
         return e / e.sum(axis=1, keepdims=True)
 
     def predict(self, texts: list[str | None]) -> np.ndarray:
         """Probabilities per text and language, from whole texts."""
-        total = np.zeros((len(texts), len(self.languages)))
+        total = np.zeros((len(texts), self.scores.shape[1]))
         grams = np.zeros(len(texts))
         for data, rows, starts in byte_blocks(texts, PAD, 2):
             # The last two positions of each piece start no trigram of its own.
-            each = np.zeros((len(data), len(self.languages)), np.float32)
+            each = np.zeros((len(data), self.scores.shape[1]), np.float32)
             each[:-2] = self.scores[buckets(data)]
             ends = np.append(starts[1:], len(data))
             each[ends - 1] = each[ends - 2] = 0
@@ -81,31 +95,35 @@ class LanguageModel:
         return self.probabilities(total / grams[:, None])
 
 
-def train(shares: np.ndarray, labels: np.ndarray, languages: list[str], held: np.ndarray,
+def train(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, languages: list[str], held: np.ndarray,
           epochs: int = 20, rate: float = 4.0, seed: int = 5) -> LanguageModel:
-    """Fit the model; texts where ``held`` is true only set its temperature."""
+    """Fit the model to texts given as for ``dense``; those where ``held`` is true only set its temperature."""
     rng = np.random.default_rng(seed)
     held = held & np.isin(labels, labels[~held])  # a language is learned even if all its texts were held back
-    x, y, learned = shares, labels, np.flatnonzero(~held)
+    learned = np.flatnonzero(~held)
     embeddings = rng.normal(0, 1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     linear = np.zeros((DIMENSIONS, len(languages)), np.float32)
     bias = np.zeros(len(languages), np.float32)
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for batch in np.array_split(rng.permutation(learned), max(1, len(learned) // 32)):
-            average = x[batch] @ embeddings
+            x = dense([texts[i] for i in batch])
+            average = x @ embeddings
             z = average @ linear + bias
             e = np.exp(z - z.max(axis=1, keepdims=True))
             error = e / e.sum(axis=1, keepdims=True)
-            error[np.arange(len(batch)), y[batch]] -= 1
+            error[np.arange(len(batch)), labels[batch]] -= 1
             error /= len(batch)
-            used = np.flatnonzero(x[batch].any(axis=0))
-            embeddings[used] -= step * 10 * (x[batch][:, used].T @ (error @ linear.T))
+            used = np.flatnonzero(x.any(axis=0))
+            embeddings[used] -= step * 10 * (x[:, used].T @ (error @ linear.T))
             linear -= step * (average.T @ error)
             bias -= step * error.sum(axis=0) * 0.1
-    model = LanguageModel(languages, embeddings @ linear, bias)
+    if len(languages) <= DIMENSIONS:
+        embeddings, linear = embeddings @ linear, np.eye(len(languages), dtype=np.float32)
+    model = LanguageModel(languages, embeddings, linear, bias)
     if held.any():
-        averages, y = shares[held] @ model.scores, labels[held]
+        averages = np.array([shares @ embeddings[used] for (used, shares), h in zip(texts, held) if h])
+        y = labels[held]
 
         def loss(t: float) -> float:
             model.temperature = t
@@ -114,22 +132,23 @@ def train(shares: np.ndarray, labels: np.ndarray, languages: list[str], held: np
     return model
 
 
-def fit_languages(docs: DataFrame, usable: Column, most_texts: int = 2_000, rejected: float = 0.002) -> LanguageModel:
+def fit_languages(docs: DataFrame, usable: Column, most_texts: int = 2_000, least_each: int = 100,
+                  rejected: float = 0.002) -> LanguageModel:
     """Learn languages from ``text`` and ``lang`` of rows where ``usable`` holds.
 
-    At most ``most_texts`` texts are used, the same number of each language as
-    far as there are, chosen by a hash of the text. Only their trigram counts
-    come to the driver. Rows without text or language are left out; without
-    any, the model knows no language.
+    Every value of ``lang`` is learned. ``most_texts`` texts are used, the same
+    number of each language as far as there are, chosen by a hash of the text;
+    with many languages they are more, ``least_each`` of each. Only their
+    trigram counts come to the driver, a few KB a text. Rows without text or
+    language are left out; without any, the model knows no language.
 
     The part ``rejected`` of all held-back rows scores too low to be accepted.
     If they are too few for such a part, the lowest of their scores is the
     limit. A model of one language is sure of every text and rejects none.
     """
     labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    languages = [r["lang"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-                 .limit(most_texts // 10).collect()]
-    each = most_texts // max(1, len(languages))
+    languages = [r["lang"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()]
+    each = max(least_each, most_texts // max(1, len(languages)))
     chosen = top_k_per_group(labelled.select("doc_id", "lang", F.xxhash64("text").alias("key")), ["lang"],
                              [F.col("key"), F.col("doc_id")], each, "doc_id", buckets=16).select("doc_id", "key")
 
@@ -143,17 +162,16 @@ def fit_languages(docs: DataFrame, usable: Column, most_texts: int = 2_000, reje
                  pa.array([s[u].tobytes() for s, u in zip(shares, used)], pa.binary())],
                 ["key", "lang", "buckets", "shares"])
 
-    rows = (labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")  # most_texts ids
+    rows = (labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")  # the sample's ids
             .select("key", "lang", "text").mapInArrow(count, "key long, lang string, buckets binary, shares binary").toArrow())
     if not len(rows) or not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 1), np.float32), np.zeros(1, np.float32))
-    rows = rows.filter(pa.compute.is_in(rows["lang"], pa.array(languages))).sort_by([("key", "ascending"), ("lang", "ascending")])
+        return LanguageModel([], np.zeros((BUCKETS, 1), np.float32), np.eye(1, dtype=np.float32), np.zeros(1, np.float32))
+    rows = rows.sort_by([("key", "ascending"), ("lang", "ascending")])
     number = {lang: i for i, lang in enumerate(languages)}
     labels = np.array([number[x] for x in rows["lang"].to_pylist()])
-    shares = np.zeros((len(labels), BUCKETS), np.float32)
-    for row, used, values in zip(shares, rows["buckets"], rows["shares"]):
-        row[np.frombuffer(used.as_py(), np.int16)] = np.frombuffer(values.as_py(), np.float32)
-    model = train(shares, labels, languages, rows["key"].to_numpy() % HELD_BACK == 0)
+    texts = [(np.frombuffer(used.as_py(), np.int16), np.frombuffer(shares.as_py(), np.float32))
+             for used, shares in zip(rows["buckets"], rows["shares"])]
+    model = train(texts, labels, languages, rows["key"].to_numpy() % HELD_BACK == 0)
     held = labelled.where(F.pmod(F.xxhash64("text"), F.lit(HELD_BACK)) == 0)
     lowest = identify_languages(held, model).agg(F.percentile_approx("score", rejected, 100_000)).first()[0]
     model.lowest = lowest or 0.0  # null if no text was held back
