@@ -138,9 +138,10 @@ def fit_languages(docs: DataFrame, usable: Column, most_texts: int = 2_000, leas
 
     Every value of ``lang`` is learned. ``most_texts`` texts are used, the same
     number of each language as far as there are, chosen by a hash of the text;
-    with many languages they are more, ``least_each`` of each. Only their
-    trigram counts come to the driver, a few KB a text. Rows without text or
-    language are left out; without any, the model knows no language.
+    with many languages they are more, ``least_each`` of each. Copies of a text
+    count once. Only trigram counts come to the driver, a few KB a text. Rows
+    without text or language are left out; without any, the model knows no
+    language.
 
     The part ``rejected`` of all held-back rows scores too low to be accepted.
     If they are too few for such a part, the lowest of their scores is the
@@ -149,8 +150,9 @@ def fit_languages(docs: DataFrame, usable: Column, most_texts: int = 2_000, leas
     labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     languages = [r["lang"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()]
     each = max(least_each, most_texts // max(1, len(languages)))
-    chosen = top_k_per_group(labelled.select("doc_id", "lang", F.xxhash64("text").alias("key")), ["lang"],
-                             [F.col("key"), F.col("doc_id")], each, "doc_id", buckets=16).select("doc_id", "key")
+    different = labelled.groupBy("lang", F.xxhash64("text").alias("key")).agg(F.min("doc_id").alias("doc_id"))
+    chosen = top_k_per_group(different, ["lang"], [F.col("key"), F.col("doc_id")], each, "doc_id",
+                             buckets=16).select("doc_id", "key")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
