@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (chat, language, metric_search, mixing, near_duplicates, packing, passage_quality, pitman_yor,
-               rules, sharding)
+from . import (chat, decontamination, language, metric_search, mixing, near_duplicates, packing, passage_quality,
+               pitman_yor, rules, sharding, whitening)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -99,3 +99,18 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _table(spark, data_dir, "documents"), _fold(10) == 0
     return (pitman_yor.score_documents(docs, ~held_out)
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with the benchmark items of which they repeat ten words in a row."""
+    found = decontamination.find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), 10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), "spans")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings along their eight components of largest variance, as whole 1,024ths moved up by 100,000."""
+    whole = F.transform(metric_search.scaled(F.col("embedding"), 1024), lambda x: x + 100_000)
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", whole.alias("vector"))
+    return whitening.whiten(vectors, 8).withColumn("deviation", F.col("deviation").try_cast("long"))
