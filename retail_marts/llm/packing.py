@@ -15,6 +15,7 @@ filled up from each other by cutting pieces once more.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -29,6 +30,10 @@ END_BYTES = np.array([END_ID], "<u4").tobytes()
 # token, whose id follows the ranks.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 END_OF_TEXT = "<|endoftext|>"
+# A run of white space with all but its last character, or all at a text's end,
+# is merged as one piece. Finding very long ones by pattern takes too deep a search.
+LONG_GAP = 100_000
+GAP = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_GAP)
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
@@ -43,6 +48,17 @@ def load_tokenizer(path: str):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def token_ids(encoding, text: str | None) -> np.ndarray:
+    """The ids of a whole text, however long its words or runs of white space are."""
+    text, start, parts = text or "", 0, []
+    for gap in GAP.finditer(text) if len(text) >= LONG_GAP else ():
+        end = gap.end() - (gap.end() < len(text))
+        parts += [encoding.encode_to_numpy(text[start:gap.start()], allowed_special="all"),
+                  encoding._encode_single_piece(text[gap.start():end])]
+        start = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[start:], allowed_special="all")]).astype("<u4")
+
+
 class Packer:
     """Windows of ``size`` tokens, numbered from ``first_id``, filled online."""
 
@@ -125,8 +141,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024) -> DataFra
     """Pack all documents into windows of ``size`` tokens.
 
     Reads ``doc_id`` and ``text``; a null text is empty. ``tokenizer`` is the
-    path of a byte-level BPE's ranks, readable on every executor. Each document is its ids and one end id (0). Returns one row per
-    piece: where it lies in its document and window, and a CRC of its ids.
+    path of a byte-level BPE's ranks, readable on every executor. Each document is
+    its ids and one end id (0). Returns one row per piece: where it lies in its document and window, and a CRC of its ids.
     Repeated ids or texts are packed like any others; an empty table gives an
     empty result. Window ids are unique, not dense: each task counts from its
     partition number times 2**40, so a task that runs again gives the same.
@@ -139,8 +155,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024) -> DataFra
         def encoded() -> Iterator[tuple[int, bytes]]:
             for batch in batches:
                 for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
-                    ids = encoding.encode_to_numpy(text or "", allowed_special="all")
-                    yield doc, ids.astype("<u4").tobytes() + END_BYTES
+                    yield doc, token_ids(encoding, text).tobytes() + END_BYTES
 
         rows: list[tuple] = []
         for piece in pack_stream(encoded(), size, TaskContext.get().partitionId() << 40):
