@@ -37,6 +37,7 @@ def passages(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]
     """Blocks of (features, row numbers), one line per passage of ``PASSAGE`` bytes.
 
     Every text has a passage, if an empty one, and all its bytes are in one.
+    Pairs and runs of bytes never reach from one text into the next.
     """
     for data, rows, starts in byte_blocks(texts, b"\n", 0, PASSAGE * 256):
         sizes = np.diff(np.append(starts, len(data)))
@@ -45,12 +46,14 @@ def passages(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]
         within = np.arange(len(data)) - np.repeat(starts, sizes)
         passage = np.repeat(first, sizes) + within // PASSAGE
         n = int(counts.sum())
+        piece = np.repeat(np.arange(len(sizes)), sizes)
         kind = KIND[data].astype(np.int64)
-        pairs = np.bincount(passage[:-1] * KINDS**2 + kind[:-1] * KINDS + kind[1:], minlength=n * KINDS**2)
+        inside = piece[:-1] == piece[1:]
+        pairs = np.bincount((passage[:-1] * KINDS**2 + kind[:-1] * KINDS + kind[1:])[inside], minlength=n * KINDS**2)
         b = data.astype(np.uint32)
         run = ((b[:-3] * np.uint32(29791) + b[1:-2] * np.uint32(961) + b[2:-1] * np.uint32(31) + b[3:])
                * np.uint32(2654435761)) >> np.uint32(22)
-        runs = np.bincount(passage[:-3] * RUNS + run, minlength=n * RUNS).reshape(n, RUNS)
+        runs = np.bincount((passage[:-3] * RUNS + run)[piece[:-3] == piece[3:]], minlength=n * RUNS).reshape(n, RUNS)
         long = np.maximum(1, np.bincount(passage, minlength=n))[:, None]
         repeats = (np.square(runs).sum(axis=1, keepdims=True) / long - 1) / 8
         features = np.hstack([np.sqrt(pairs.reshape(n, -1) / long), repeats, long / PASSAGE])
@@ -83,7 +86,8 @@ class PassageModel:
             e = np.exp(a)
             np.add.at(weight, rows, e)
             np.add.at(total, rows, e[:, None] * h)
-        return _sigmoid(total / weight[:, None] @ self.w["score"] + self.w["score0"])
+        # Matrix products round a little differently by the number of rows.
+        return np.round(_sigmoid(total / weight[:, None] @ self.w["score"] + self.w["score0"]), 6)
 
 
 def train(x: np.ndarray, rows: np.ndarray, labels: np.ndarray, epochs: int = 30, rate: float = 0.01,
