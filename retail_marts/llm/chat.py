@@ -14,7 +14,11 @@ backslash, which reading back removes.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import combinations
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,39 +35,61 @@ TURNS = "array<struct<role:string,text:string>>"
 class Layout:
     """A record layout: the paths that identify it and the turns they hold.
 
-    ``lists`` are paths (list, role field, text field) and ``singles`` pairs
-    (role, path), in the order of the conversation. ``optional`` singles may
-    be missing. ``roles`` renames roles.
+    ``singles`` are pairs (role, path) and ``lists`` are (list, role field, text
+    field), which follow them. A path may lead through structs. ``optional``
+    singles may be missing. ``ignored`` paths may be there, but repeat what
+    others hold. ``roles`` renames roles.
     """
 
     singles: tuple[tuple[str, str], ...] = ()
     lists: tuple[tuple[str, str, str], ...] = ()
     optional: tuple[str, ...] = ()
+    ignored: tuple[str, ...] = ()
     roles: dict[str, str] = field(default_factory=dict, hash=False)
 
     def paths(self) -> list[str]:
         inner = [f"{name}.{part}" for name, *parts in self.lists for part in parts]
         return sorted([path for _, path in self.singles] + inner)
 
+    def shapes(self, there: Iterable[str]) -> list[list[str]]:
+        """All sets of paths, out of those ``there``, that a record of this layout may fill."""
+        may = [p for p in (*self.optional, *self.ignored) if p in there]
+        must = [p for p in self.paths() if p not in self.optional]
+        return [sorted([*must, *some]) for n in range(len(may) + 1) for some in combinations(may, n)]
 
+
+SYSTEM = ("system", "system")
 LAYOUTS = (
-    Layout(lists=(("messages", "role", "content"),)),
+    Layout(singles=(SYSTEM,), lists=(("messages", "role", "content"),), optional=("system",), ignored=("prompt",)),
     Layout(lists=(("turns", "role", "text"),)),
-    Layout(lists=(("conversations", "from", "value"),),
+    Layout(singles=(SYSTEM,), lists=(("conversations", "from", "value"),), optional=("system",),
            roles={"human": "user", "gpt": "assistant", "bot": "assistant"}),
-    Layout(singles=(("system", "system"), ("user", "prompt"), ("assistant", "response")), optional=("system",)),
-    Layout(singles=(("system", "system"), ("user", "prompt"), ("assistant", "completion")), optional=("system",)),
-    Layout(singles=(("system", "system"), ("user", "question"), ("assistant", "answer")), optional=("system",)),
-    Layout(singles=(("user", "instruction"), ("user", "input"), ("assistant", "output")), optional=("input",)),
+    Layout(singles=(SYSTEM, ("user", "prompt"), ("assistant", "response")), optional=("system",)),
+    Layout(singles=(SYSTEM, ("user", "prompt"), ("assistant", "completion")), optional=("system",)),
+    Layout(singles=(SYSTEM, ("user", "question"), ("assistant", "answer")), optional=("system",)),
+    Layout(singles=(SYSTEM, ("user", "instruction"), ("user", "input"), ("assistant", "output")),
+           optional=("system", "input")),
+    Layout(singles=(SYSTEM, ("user", "instruction"), ("user", "context"), ("assistant", "response")),
+           optional=("system", "context")),
 )
 
 
-def field_paths(schema: T.StructType) -> set[str]:
-    """Paths of all leaf fields, through structs and lists of structs."""
-    found = set()
+def field_paths(schema: T.StructType) -> dict[str, str]:
+    """Paths of all leaf fields, through structs and lists of structs.
+
+    Each comes with the path of the outermost list that holds it, or its own.
+    Fields with a dot in their name can't be told from paths and are left out.
+    """
+    found = {}
     for f in schema.fields:
-        inner = f.dataType.elementType if isinstance(f.dataType, T.ArrayType) else f.dataType
-        found |= {f"{f.name}.{p}" for p in field_paths(inner)} if isinstance(inner, T.StructType) else {f.name}
+        many = isinstance(f.dataType, T.ArrayType)
+        inner = f.dataType.elementType if many else f.dataType
+        if "." in f.name:
+            continue
+        if isinstance(inner, T.StructType):
+            found |= {f"{f.name}.{p}": f.name if many else f"{f.name}.{holder}" for p, holder in field_paths(inner).items()}
+        else:
+            found[f.name] = f.name
     return found
 
 
@@ -72,20 +98,25 @@ def fingerprint(paths: Column) -> Column:
     return F.xxhash64(F.array_join(paths, "\n"))
 
 
-def _turns(layout: Layout, columns: set[str]) -> Column:
+def _filled(paths: dict[str, str]) -> Column:
+    """The sorted ``paths`` that a record fills: values that aren't null, and fields of lists that aren't empty."""
+    filled = [F.when(F.size(holder) > 0 if holder != path else F.col(path).isNotNull(), F.lit(path))
+              for path, holder in sorted(paths.items())]
+    return F.filter(F.array(*filled).cast("array<string>"), lambda p: p.isNotNull())
+
+
+def _turns(layout: Layout, there: Iterable[str]) -> Column:
     def role(r: Column) -> Column:
         for name, canonical in layout.roles.items():
             r = F.when(F.lower(r) == name, F.lit(canonical)).otherwise(r)
         return F.coalesce(r, F.lit(""))
-    parts = []
+    singles = [F.when(F.col(path).isNotNull(), F.struct(F.lit(who).alias("role"), F.col(path).cast("string").alias("text")))
+               for who, path in layout.singles if path in there]
+    parts = [F.filter(F.array(*singles), lambda t: t.isNotNull())] if singles else []
     for name, who, what in layout.lists:
         parts.append(F.transform(F.col(name), lambda m: F.struct(
             role(m[who].cast("string")).alias("role"),
             F.coalesce(m[what].cast("string"), F.lit("")).alias("text"))))
-    singles = [F.when(F.col(path).isNotNull(), F.struct(F.lit(who).alias("role"), F.col(path).cast("string").alias("text")))
-               for who, path in layout.singles if path in columns]
-    if singles:
-        parts.append(F.filter(F.array(*singles), lambda t: t.isNotNull()))
     return F.concat(*parts).cast(TURNS)
 
 
@@ -94,28 +125,29 @@ def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -
 
     Records of several layouts may share a table: each row's fingerprint is
     taken of the known fields that it fills. Null texts and roles in lists are
-    empty. A row that no layout fits, or an empty list, has null turns.
-    Existing columns ``turns`` and ``layout`` are replaced.
+    empty. A row that no layout fits, or an empty list, has null turns;
+    ``unread_records`` counts these. Existing columns ``turns`` and ``layout``
+    are replaced.
     """
     there = field_paths(records.schema)
-    known = sorted({p for layout in layouts for p in layout.paths()} & there)
-    filled = [F.when(F.col(p.split(".")[0]).isNotNull() if "." not in p else F.size(p.split(".")[0]) > 0, F.lit(p))
-              for p in known]
-    key = fingerprint(F.filter(F.array(*filled).cast("array<string>"), lambda p: p.isNotNull()))
+    known = {p for layout in layouts for p in (*layout.paths(), *layout.ignored)}
+    key = fingerprint(_filled({p: holder for p, holder in there.items() if p in known}))
     turns = F.lit(None).cast(TURNS)
     for layout in layouts:
-        needed = [p for p in layout.paths() if p not in layout.optional]
-        if not set(needed) <= there:
-            continue
-        shapes = {tuple(sorted(needed + extra)) for extra in
-                  [[]] + [[p] for p in layout.optional if p in there]}
-        fits = F.lit(False)
-        for shape in sorted(shapes):
-            fits = fits | (key == fingerprint(F.array(*map(F.lit, shape))))
-        turns = F.when(fits, _turns(layout, there)).otherwise(turns)
+        shapes = [s for s in layout.shapes(there) if set(s) <= there.keys()]
+        if shapes:
+            fits = reduce(or_, [key == fingerprint(F.array(*map(F.lit, shape))) for shape in shapes])
+            turns = F.when(fits, _turns(layout, there)).otherwise(turns)
     return records.withColumns({"turns": turns, "layout": key})
 
 
+def unread_records(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
+    """How many ``records`` fit no layout, for each set of ``fields`` that such records fill."""
+    fields = _filled(field_paths(records.schema))
+    marked = canonical_turns(records.withColumn("fields", fields), layouts)
+    return marked.where("turns is null").groupBy("fields").agg(F.count("*").alias("records"))
+
+
 def gather_turns(rows: DataFrame, key: str = "conv_id") -> DataFrame:
     """One record per conversation from a table with one turn per row.
 
