@@ -1,21 +1,18 @@
 """Link near-duplicate documents by exact search over SimHash fingerprints.
 
-Fingerprints are partitioned by vantage-point trees: a tree's levels are fixed
-vantage points, and its branches the Hamming distances to them. By the triangle
-inequality two fingerprints at distance r differ by at most r in each of these
-distances, and not at all if they agree on the bits that the tree watches.
-The 64 bits are cut into r + 3 groups and every three groups are watched by one
-tree: a pair at distance r or less leaves three groups alike, so it shares a
-leaf of at least one tree. Every other leaf is pruned, and no pair is missed.
-
-Within a leaf the same bound on the distance to one more vantage point limits
-which fingerprints are compared. Links only need to keep what they connect, so
-a leaf gives fewer links than it has fingerprints, however dense it is.
+The 64 bits are cut into r + 3 groups. Two fingerprints at distance r or less
+agree on at least three groups, so every three groups make a partition in which
+fingerprints that agree on them share a leaf: each pair shares a leaf somewhere.
+
+Within a leaf fingerprints are ordered by their Hamming distance to a vantage
+point. By the triangle inequality two at distance r differ by at most r in it, so
+each is compared only with those at a similar distance. Links only need to keep
+what they connect, so a leaf gives fewer links than it has fingerprints, however
+dense it is.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -27,7 +24,6 @@ from pyspark.sql import functions as F
 from ..session import ensure_checkpoint_dir
 from .simhash import fingerprints
 
-LEVELS = 12
 WATCHED_GROUPS = 3
 
 
@@ -35,12 +31,8 @@ def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
 
-VANTAGE_POINTS = [_signed(int.from_bytes(hashlib.sha256(b"vantage %d" % i).digest()[:8], "big"))
-                  for i in range(LEVELS)]
-
-
 def watched_bits(max_distance: int) -> list[int]:
-    """One bit mask per tree, as signed longs."""
+    """One bit mask per partition, as signed longs."""
     n = max_distance + WATCHED_GROUPS
     edges = [64 * i // n for i in range(n + 1)]
     groups = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
@@ -48,9 +40,8 @@ def watched_bits(max_distance: int) -> list[int]:
 
 
 def leaf(code: Column, watched: Column) -> Column:
-    """The leaf a fingerprint falls into: its watched distances to all vantage points."""
-    branches = [F.bit_count(code.bitwiseXOR(F.lit(v)).bitwiseAND(watched)) for v in VANTAGE_POINTS]
-    return F.xxhash64(watched, *branches)
+    """The leaf a fingerprint falls into: its watched bits."""
+    return F.xxhash64(watched, code.bitwiseAND(watched))
 
 
 def link_leaf(codes: np.ndarray, max_distance: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -141,8 +132,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int =
     ensure_checkpoint_dir(docs.sparkSession)
     marked = fingerprints(docs, shingle).checkpoint()
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")).checkpoint()
-    trees = F.explode(F.array(*map(F.lit, watched_bits(max_distance))))
-    leaves = (distinct.select("fingerprint", trees.alias("watched"))
+    partitions = F.explode(F.array(*map(F.lit, watched_bits(max_distance))))
+    leaves = (distinct.select("fingerprint", partitions.alias("watched"))
               .select(leaf(F.col("fingerprint"), F.col("watched")).alias("leaf"), "fingerprint")
               .repartition("leaf").sortWithinPartitions("leaf", "fingerprint"))
     links = leaves.mapInPandas(lambda rows: link_leaves(rows, max_distance), "a long, b long")
