@@ -133,8 +133,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     Options are those of :func:`fair_mix`. All columns of ``docs`` are kept.
     """
     plan = (fair_mix(docs, **options).where("copies > 0")
-            .select(F.col("doc_id").alias("__id"), F.col("finish_time").alias("__finish"),
-                    F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("__copy")))
-    joined = docs.join(plan.hint("shuffle_hash"), docs["doc_id"] == plan["__id"])
-    return (joined.repartitionByRange("__copy", "__finish")
-            .sortWithinPartitions("__copy", "__finish").select(*[docs[c] for c in docs.columns]))
+            .select("doc_id", "finish_time", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")))
+    rows = docs.select("doc_id", F.struct("*").alias("document"))  # whatever its columns are called
+    return (rows.join(plan.hint("shuffle_hash"), "doc_id").repartitionByRange("copy", "finish_time")
+            .sortWithinPartitions("copy", "finish_time").select("document.*"))
