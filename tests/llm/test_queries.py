@@ -93,7 +93,7 @@ def test_verdicts_follow_proven_cutoffs(spark):
     rows = []
     for i in range(1500):
         lang = ("xa", "xb", None)[i % 3]
-        marks = rng.choice([0] * 30 + [5, 20]) if lang != "xb" else rng.randint(0, 30)
+        marks = rng.choice([0] * 200 + [5, 20]) if lang != "xb" else rng.randint(0, 30)
         marks += 200 * (i % 10 == 0)  # junk without a label
         words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(60)] + [f"#{j}*|" for j in range(marks)]
         rng.shuffle(words)
