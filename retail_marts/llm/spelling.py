@@ -34,7 +34,7 @@ INVERSE = np.uint64(pow(BASE, -1, 1 << 64))
 BITMAP_BITS = 27
 BUCKET = 32768  # bits that Spark's bitmap functions keep together
 PLACES = 4096
-COUNTED = 500_000
+COUNTED = 200_000
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -50,8 +50,8 @@ def count_words(docs: DataFrame, shortest: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([words, pa.array(list(counts.values()), pa.int64())], ["word", "n"])
         counts: Counter[bytes] = Counter()
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts.update(w for w in text_words(text) if len(w) >= shortest)
+            for text in batch.column(0):  # one by one, so that no second copy of all texts is held
+                counts.update(w for w in text_words(text.as_py()) if len(w) >= shortest)
                 if len(counts) >= COUNTED:
                     yield out()
                     counts.clear()
