@@ -13,13 +13,14 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import jobs, landed_jobs
+from . import incremental, jobs, landed_jobs
 from . import tables as t
+from .functions import dates, money
 from .operators import joins, merge, quality
-from .plans import (analytics, estimates, exports, landed_changes, landing_checks, models, reports,
-                    steps)
-from .session import new_work_dir
-from .sources import raw
+from .plans import (analytics, bridge, estimates, exports, landed_changes, landing_checks, models, price_checks,
+                    purchases, reports, steps)
+from .session import ensure_checkpoint_dir, new_work_dir
+from .sources import monthly, raw
 from .streaming import jobs as stream_jobs
 from .sources.lake import SchemaMismatchError, overwrite_table, read_table
 from .sources.landing import parse_landed, read_restored, restore_files
@@ -479,6 +480,68 @@ def landed_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_jobs.refresh_gold(raw.load_landing(spark, data_dir), lake)
 
 
+def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge landed files week by week, updating only the report figures that each delivery touches."""
+    lake = _silver_lake(spark, data_dir, "incremental-refresh", *t.ALL)
+    return incremental.refresh_by_week(raw.load_landing(spark, data_dir), lake)
+
+
+def order_lines_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sales lines by month, merge landed files, and replace only the months that changed."""
+    landing = raw.load_landing(spark, data_dir)
+    lake = _silver_lake(spark, data_dir, "monthly-lines", t.ORDERS, t.ORDER_ITEMS, t.PRODUCTS, t.CATEGORIES)
+    items, orders, products, categories = (lake.read(spark, "silver", s.name)
+                                           for s in (t.ORDER_ITEMS, t.ORDERS, t.PRODUCTS, t.CATEGORIES))
+    path = lake.path("gold", "sales_lines")
+    monthly.replace_months(joins.sales_lines(items, orders, products, categories), path, "order_date")
+    orders, products = (landed_jobs.merge_latest(landing, lake, spec) for spec in (t.ORDERS, t.PRODUCTS))
+    revised = joins.sales_lines(landed_jobs.merge_order_lines(landing, lake), orders, products, categories)
+    months = monthly.replace_months(revised, path, "order_date")
+    stored = monthly.read_months(spark, path, revised.schema)
+    totals = stored.groupBy(dates.period("order_date").alias("PERIOD")).agg(
+        F.count("*").alias("lines"), F.sum("order_item_quantity").alias("units"),
+        money.money_sum("order_item_subtotal").alias("revenue"))
+    return totals.join(months.select("PERIOD", "replaced"), "PERIOD")
+
+
+def landed_line_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed order lines with the price charged and the list price when they landed."""
+    return price_checks.landed_list_prices(_landed(spark, data_dir, t.ORDER_ITEMS), _clean(spark, data_dir, t.PRODUCTS),
+                                           _landed(spark, data_dir, t.PRODUCTS))
+
+
+# --- customers over time ----------------------------------------------------
+
+def customer_purchase_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of each customer's orders, a week apart at most."""
+    return purchases.purchase_bursts(_clean(spark, data_dir, t.ORDERS))
+
+
+def repeat_purchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers still to order again, by days since their first order."""
+    return purchases.repeat_purchase_survival(_clean(spark, data_dir, t.ORDERS))
+
+
+def customer_reach_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers of any week, month or year, from stored daily sketches."""
+    lake = jobs.Lake(f"{new_work_dir(spark, 'reach')}/lake")
+    return purchases.reach_by_range(jobs.publish(purchases.daily_reach(_clean(spark, data_dir, t.ORDERS)), lake, "gold", "daily_reach"))
+
+
+def frequent_purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories that a tenth of the customers bought one after another."""
+    ensure_checkpoint_dir(spark)
+    sales = joins.sales_lines(*[_clean(spark, data_dir, s) for s in (t.ORDER_ITEMS, t.ORDERS, t.PRODUCTS, t.CATEGORIES)],
+                              extra_order_columns=("order_customer_id",))
+    return purchases.purchase_sequences(sales)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What keeps revenue on raw order lines out of the reports."""
+    return bridge.revenue_bridge(raw.load_raw(spark, data_dir, t.ORDER_ITEMS),
+                                 *[_clean(spark, data_dir, s) for s in (t.ORDERS, t.PRODUCTS, t.CATEGORIES)])
+
+
 # --- exports ----------------------------------------------------------------
 
 def sales_star_load(spark: SparkSession, data_dir: str) -> DataFrame:

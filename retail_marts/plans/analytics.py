@@ -97,7 +97,7 @@ def customer_order_summary(orders: DataFrame, order_items: DataFrame,
     revenue = F.coalesce(money.finish_money(), F.lit(0.0))
     return summary.select("customer_id", "orders", "lines", "units", revenue.alias("revenue"),
                           "first_order", "last_order",
-                          F.struct(F.coalesce("m_large", F.lit(0.0)).alias("large"),
+                          F.struct(F.coalesce(money.total(F.col("m_exact"), F.col("m_large"), None), F.lit(0.0)).alias("total"),
                                    F.coalesce("m_exact", F.lit(0).cast(money.EXACT)).alias("exact"))
                           .alias("_exact"))
 
@@ -164,7 +164,7 @@ def top_products_per_category(sales: DataFrame, k: int = 5) -> DataFrame:
                         .agg(money.exact_sum("order_item_subtotal").alias("exact"),
                              money.large_sum("order_item_subtotal").alias("large")))
     top = top_k_per_group(per_product, ["CATEGORY_NAME"],
-                          [F.coalesce("large", F.lit(0.0)).desc(), F.col("exact").desc(),
+                          [money.total(F.col("exact"), F.col("large"), None).desc(), F.col("exact").desc(),
                            F.col("product_id").asc()], k, "product_id")
     return top.select("CATEGORY_NAME", F.col("rank").cast("int").alias("rank"), "product_id",
                       money.total(F.col("exact"), F.col("large")).alias("revenue"))
