@@ -17,10 +17,11 @@ from . import incremental, jobs, landed_jobs
 from . import tables as t
 from .functions import dates, money
 from .operators import joins, merge, quality
-from .plans import (analytics, bridge, estimates, exports, landed_changes, landing_checks, models, price_checks,
-                    purchases, reports, steps)
+from .plans import (analytics, bridge, estimates, exports, identity, landed_changes, landing_checks, models,
+                    price_checks, purchases, reports, steps)
 from .session import ensure_checkpoint_dir, new_work_dir
 from .sources import monthly, raw
+from .streaming import alerts
 from .streaming import jobs as stream_jobs
 from .sources.lake import SchemaMismatchError, overwrite_table, read_table
 from .sources.landing import parse_landed, read_restored, restore_files
@@ -536,6 +537,11 @@ def frequent_purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame
     return purchases.purchase_sequences(sales)
 
 
+def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids that stand for the same person, by email, name and place."""
+    return identity.identity_groups(_clean(spark, data_dir, t.CUSTOMER))
+
+
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """What keeps revenue on raw order lines out of the reports."""
     return bridge.revenue_bridge(raw.load_raw(spark, data_dir, t.ORDER_ITEMS),
@@ -635,6 +641,17 @@ def stream_daily_revenue_watermarked(spark: SparkSession, data_dir: str) -> Data
                                                  new_work_dir(spark, "stream-daily-revenue"))
 
 
+def stream_stuck_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed orders that kept the same open status for over two weeks."""
+    return alerts.stuck_orders(spark, raw.load_landing(spark, data_dir), new_work_dir(spark, "stream-stuck-orders"))
+
+
+def stream_orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New streamed orders without any line a week after they landed."""
+    return alerts.orders_without_lines(spark, raw.load_landing(spark, data_dir), _clean(spark, data_dir, t.ORDERS),
+                                       new_work_dir(spark, "stream-orders-without-lines"))
+
+
 # --- estimates --------------------------------------------------------------
 
 def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
