@@ -696,8 +696,8 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trend forecast of the next three months' revenue per category."""
-    return models.monthly_revenue_forecast(_sales(spark, data_dir))
+    """Forecast of the next three months' revenue per category, by trend and season."""
+    return models.monthly_revenue_forecast(models.monthly_revenue(*_dated_and_dim(spark, data_dir)))
 
 
 def order_total_gap(spark: SparkSession, data_dir: str) -> DataFrame:

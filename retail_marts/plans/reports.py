@@ -31,14 +31,6 @@ def orders_per_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
                   .orderBy(F.col("Q_ORDER").desc()))
 
 
-def monthly_category_units(sales: DataFrame) -> DataFrame:
-    """Units per ``yyyyMM`` period and upper-cased category name, from sales lines."""
-    return (sales.groupBy(dates.period("order_date").alias("PERIOD"),
-                          text.category_label().alias("CATEGORY_NAME"))
-                 .agg(F.sum("order_item_quantity").cast("long").alias("Q_ITEM"))
-                 .orderBy("PERIOD"))
-
-
 def daily_product_totals(dated: DataFrame) -> DataFrame:
     """Dated lines summed per order date and product: units and exact money parts.
 
@@ -109,22 +101,6 @@ def order_sales_from(dated: DataFrame, dim: DataFrame, sort: bool = True) -> Dat
     return df.orderBy(F.col("order_date").desc()) if sort else df
 
 
-def order_sales(sales: DataFrame, sort: bool = True) -> DataFrame:
-    """Each order's joined line total per order date, rounded to cents.
-
-    ``sort=False`` leaves out the final ordering for callers that only
-    aggregate it further, which saves a range shuffle.
-    """
-    df = (sales.groupBy("order_date", F.col("order_id").alias("ORDER_ID"))
-               .agg(money.money_sum("order_item_subtotal").alias("SUBTOTAL"))
-               .select("order_date",
-                       dates.year_text("order_date").alias("YEAR"),
-                       dates.month_text("order_date").alias("MONTH"),
-                       dates.day_text("order_date").alias("DAY"),
-                       "ORDER_ID", "SUBTOTAL"))
-    return df.orderBy(F.col("order_date").desc()) if sort else df
-
-
 def avg_order_value_daily(order_sales_df: DataFrame) -> DataFrame:
     """Exact mean order value per day, rounded half away from zero."""
     return (order_sales_df.groupBy(F.col("YEAR").alias("year"), F.col("MONTH").alias("month"),
@@ -190,14 +166,6 @@ def large_canceled_orders(order_items: DataFrame, orders: DataFrame,
                           F.col("order_status").alias("ORDER_STATUS")))
 
 
-def quarterly_category_revenue(sales: DataFrame) -> DataFrame:
-    """Revenue per year, calendar quarter and upper-cased category, rounded once."""
-    return (sales.groupBy(F.year("order_date").alias("YEAR"),
-                          F.quarter("order_date").alias("TRIMESTER"),
-                          text.category_label().alias("CATEGORY_NAME"))
-                 .agg(money.money_sum("order_item_subtotal").alias("TOTAL")))
-
-
 # Stored name of each report in the lake and the serving database.
 STORED_NAMES = {
     "orders_per_customer": "pregunta_1",

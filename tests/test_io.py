@@ -8,9 +8,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from retail_marts import catalog
 from retail_marts import tables as t
 from retail_marts.sources import lake
 from retail_marts.sources.landing import parse_landed, read_restored, restore_files
+from retail_marts.sources.raw import LANDING_SCHEMA
 
 # Made-up order lines covering the awkward cases of a delivered file.
 ORDER_LINES = [
@@ -114,3 +116,18 @@ def test_uncommitted_version_is_ignored(spark, tmp_path):
     broken.mkdir()
     (broken / "part-00000.parquet").write_bytes(b"not parquet")
     assert lake.read_table(spark, path).count() == 3
+
+
+def test_delivered_files_are_read_by_position(spark, tmp_path):
+    """Made-up landed lines: quotes, short and long rows, a header, a blank line and a bad date."""
+    when = dt.datetime(2024, 12, 1)
+    files = {"categories": ["1,10,Cleats", '2,10,"Rods, Reels"', "3,,", "x,10,Golf", "4|10|Hats"],
+             "orders": ["order_id|order_date|order_customer_id|order_status", "1|2024-11-30 00:00:00.0|7|COMPLETE", "",
+                        "2|2024-02-30|8|closed|more", "3|2024-12-01"]}
+    landed = [(f"{entity}.csv", i, entity, line, when) for entity, lines in files.items() for i, line in enumerate(lines, 1)]
+    spark.createDataFrame(landed, LANDING_SCHEMA).write.parquet(f"{tmp_path}/landing_lines.parquet")
+    assert sorted(map(tuple, catalog.csv_scan_comma(spark, str(tmp_path)).collect()), key=str) == [
+        (1, 10, "Cleats"), (2, 10, "Rods, Reels"), (3, None, None), (None, 10, "Golf"), (None, None, None)]
+    assert sorted(map(tuple, catalog.csv_scan_pipe(spark, str(tmp_path)).collect()), key=str) == [
+        (1, dt.date(2024, 11, 30), 7, "COMPLETE"), (2, None, 8, "closed"), (3, dt.date(2024, 12, 1), None, None),
+        (None, None, None, "order_status")]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from retail_marts import catalog
 from retail_marts import tables as t
-from retail_marts.operators import quality
+from retail_marts.operators import joins, quality
 from retail_marts.plans import models
 from retail_marts.sources import raw
 
@@ -47,3 +47,32 @@ def test_forecast_three_months_per_category(spark, sf_medium):
     periods = sorted(r.PERIOD for r in fc.select("PERIOD").distinct().collect())
     months = [int(p[:4]) * 12 + int(p[4:]) for p in periods]
     assert len(months) == 3 and months[2] - months[0] == 2
+
+
+def test_forecast_beats_the_same_months_of_last_year(clean):
+    """The three months up to November 2024 are forecast from those before."""
+    dim = joins.product_dimension(clean["products"], clean["categories"])
+    monthly = models.monthly_revenue(joins.dated_lines(clean["order_items"], clean["orders"]), dim)
+    first = 2024 * 12 + 8  # September
+    got = models.monthly_revenue_forecast(monthly.where(F.col("m") < first))
+    sold = {(r.CATEGORY_NAME, r.m): r.revenue for r in monthly.collect()}
+    ours = naive = 0.0
+    for r in got.collect():
+        m = int(r.PERIOD[:4]) * 12 + int(r.PERIOD[4:]) - 1
+        assert first <= m < first + 3
+        actual = sold.get((r.CATEGORY_NAME, m), 0.0)
+        ours += abs(r.forecast_revenue - actual)
+        naive += abs(sold.get((r.CATEGORY_NAME, m - 12), 0.0) - actual)
+    assert ours < naive
+
+
+def test_forecast_follows_trend_and_season(spark):
+    """Made-up revenue: hats sell twice as much in December; a new category has one month only."""
+    first = 2022 * 12
+    rows = [("HATS", first + i, 100.0 * (2 if i % 12 == 11 else 1), 10) for i in range(35)]
+    got = models.monthly_revenue_forecast(spark.createDataFrame([*rows, ("NEW", first + 34, 1.0, 1)],
+                                                                "CATEGORY_NAME string, m long, revenue double, n long"))
+    by_key = {(r.CATEGORY_NAME, r.PERIOD): r.forecast_revenue for r in got.collect()}
+    assert by_key["HATS", "202412"] == pytest.approx(200, rel=0.05)
+    assert by_key["HATS", "202501"] == pytest.approx(100, rel=0.05)
+    assert by_key["NEW", "202501"] == pytest.approx(1, rel=0.05)
