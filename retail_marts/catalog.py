@@ -18,7 +18,7 @@ from . import tables as t
 from .functions import dates, money
 from .operators import joins, merge, quality
 from .plans import (analytics, bridge, estimates, exports, identity, landed_changes, landing_checks, models,
-                    price_checks, purchases, reports, steps)
+                    price_checks, purchases, reports, similar, steps)
 from .session import ensure_checkpoint_dir, new_work_dir
 from .sources import monthly, raw
 from .streaming import alerts
@@ -695,6 +695,11 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
                                           _clean(spark, data_dir, t.ORDER_ITEMS))
 
 
+def similar_products_by_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products of which a tenth of all buyers or more buy both."""
+    return similar.similar_products(_clean(spark, data_dir, t.ORDER_ITEMS), _clean(spark, data_dir, t.ORDERS))
+
+
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast of the next three months' revenue per category, by trend and season."""
     return models.monthly_revenue_forecast(models.monthly_revenue(*_dated_and_dim(spark, data_dir)))
