@@ -8,12 +8,13 @@ do, so any report can be run on its own.
 
 from __future__ import annotations
 
+import datetime as dt
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import incremental, jobs, landed_jobs
+from . import erasure, incremental, jobs, landed_jobs, withdrawal
 from . import tables as t
 from .functions import dates, money
 from .operators import joins, merge, quality
@@ -487,6 +488,32 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.refresh_by_week(raw.load_landing(spark, data_dir), lake)
 
 
+def withdraw_delivery(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2025, 1, 14)) -> DataFrame:
+    """Merge all landed files, then take those of one day back out of silver and the reports."""
+    lake, landing = _silver_lake(spark, data_dir, "withdrawal", *t.ALL), raw.load_landing(spark, data_dir)
+    landed_jobs.merge_landed(landing, lake)
+    return withdrawal.withdraw_day(landing, raw.load_all_raw(spark, data_dir), lake, day)
+
+
+def erase_inactive_customers(spark: SparkSession, data_dir: str, before: dt.date = dt.date(2023, 1, 1)) -> DataFrame:
+    """Customers after erasing those without orders since ``before`` from every layer that holds them."""
+    lake, landing = _silver_lake(spark, data_dir, "erasure", t.ORDERS, t.CUSTOMER), raw.load_landing(spark, data_dir)
+    copies = landing.where(F.col("entity") == t.CUSTOMER.entity)
+    jobs.publish(copies, lake, *erasure.LANDED_COPIES)
+    jobs.publish(raw.load_raw(spark, data_dir, t.CUSTOMER), lake, "bronze", t.CUSTOMER.name)
+    for spec in (t.ORDERS, t.CUSTOMER):
+        landed_jobs.merge_latest(landing, lake, spec)
+    return erasure.erase_inactive(spark, lake, before)
+
+
+def prune_lake_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean tables twice, as two daily refreshes do, and delete the versions no longer needed."""
+    lake = _silver_lake(spark, data_dir, "pruning", *t.ALL)
+    for spec in t.ALL:
+        jobs.publish(_clean(spark, data_dir, spec), lake, "silver", spec.name)
+    return jobs.prune_layer(spark, lake, "silver", [spec.name for spec in t.ALL])
+
+
 def order_lines_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales lines by month, merge landed files, and replace only the months that changed."""
     landing = raw.load_landing(spark, data_dir)

@@ -20,7 +20,7 @@ from .operators import joins, quality
 from .plans import reports
 from .session import new_work_dir
 from .sources.jdbc import JdbcTarget, write_jdbc
-from .sources.lake import overwrite_table, read_table, remove_dir
+from .sources.lake import overwrite_table, prune_table, read_table, remove_dir
 from .sources.landing import read_restored
 
 
@@ -52,6 +52,18 @@ def publish(df: DataFrame, lake: Lake, layer: str, name: str,
     return stored
 
 
+def prune_layer(spark: SparkSession, lake: Lake, layer: str, names: list[str]) -> DataFrame:
+    """Delete the versions of a layer's tables that this process wrote and later replaced.
+
+    Returns (table_name, row_count, versions_left, bytes_freed), rows counted afterwards.
+    """
+    rows = []
+    for name in names:
+        left, freed = prune_table(spark, lake.path(layer, name))
+        rows.append((name, lake.read(spark, layer, name).count(), left, freed))
+    return spark.createDataFrame(rows, "table_name string, row_count long, versions_left long, bytes_freed long")
+
+
 def run_bronze(spark: SparkSession, source_root: str, lake: Lake) -> DataFrame:
     """Load every entity's restored source files into its bronze table.
 

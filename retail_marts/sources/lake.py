@@ -4,8 +4,8 @@ A Parquet table is a folder of versions, ``<path>/_versions/<id>/``, and
 readers see the newest version whose write job committed (Spark marks a
 committed output folder with ``_SUCCESS``). A write that fails half way
 therefore leaves the previous rows visible, never an empty or partial table.
-Older versions stay until an operator prunes them. With ``fmt="delta"`` the
-same calls go to Delta Lake, which keeps its own transaction log.
+Older versions stay until :func:`prune_table` deletes them. With ``fmt="delta"``
+the same calls go to Delta Lake, which keeps its own transaction log.
 
 Two kinds of overwrite exist: the checked one refuses a result whose column
 names (compared without case) or types differ from the stored schema; the
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 VERSIONS = "_versions"
+_written: set[str] = set()  # version folders that this process wrote, whole or in part
 
 
 class SchemaMismatchError(ValueError):
@@ -104,4 +105,36 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
            .option("overwriteSchema", "true" if replace_schema else "false").save(path))
         return
     version = f"{path.rstrip('/')}/{VERSIONS}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.format(fmt).mode("errorifexists").save(version)
+    try:
+        df.write.format(fmt).mode("errorifexists").save(version)
+    finally:
+        _written.add(version)
+
+
+def prune_table(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Delete versions of a Parquet table that no reader needs any more.
+
+    Those are all but the current one, and what failed writes left. Only
+    folders that this process wrote are deleted; versions from other runs stay
+    and are counted. The current version is never touched, so the table can be
+    read throughout, and a call that stops half way is simply repeated. Call it
+    when nothing reads rows of an earlier version any more. Returns (versions
+    left, bytes freed).
+    """
+    base = f"{path.rstrip('/')}/{VERSIONS}"
+    fs, folder = _fs(spark, base)
+    current = current_version(spark, path)
+    found = [s.getPath() for s in fs.listStatus(folder) if s.isDirectory()] if fs.exists(folder) else []
+    left, freed = 0, 0
+    for version in found:
+        name = f"{base}/{version.getName()}"
+        if name == current or name not in _written:
+            left += 1
+            continue
+        size = fs.getContentSummary(version).getLength()
+        if fs.delete(version, True):
+            _written.discard(name)
+            freed += size
+        else:
+            left += 1
+    return left, freed

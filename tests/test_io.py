@@ -131,3 +131,18 @@ def test_delivered_files_are_read_by_position(spark, tmp_path):
     assert sorted(map(tuple, catalog.csv_scan_pipe(spark, str(tmp_path)).collect()), key=str) == [
         (1, dt.date(2024, 11, 30), 7, "COMPLETE"), (2, None, 8, "closed"), (3, dt.date(2024, 12, 1), None, None),
         (None, None, None, "order_status")]
+
+
+def test_pruning_keeps_the_current_version_and_those_of_other_runs(spark, tmp_path):
+    path = str(tmp_path / "t")
+    assert lake.prune_table(spark, path) == (0, 0)
+    for n in (5, 4, 3):
+        lake.overwrite_table(spark.range(n), path)
+    with pytest.raises(Exception):  # a write that fails leaves a version that is no use to anyone
+        lake.overwrite_table(spark.range(3).select(F.raise_error(F.lit("stop")).cast("long").alias("id")), path)
+    foreign = tmp_path / "t" / lake.VERSIONS / ("0" * 20 + "-earlier")
+    foreign.mkdir()
+    left, freed = lake.prune_table(spark, path)
+    assert left == 2 and freed > 0 and foreign.exists()
+    assert lake.read_table(spark, path).count() == 3
+    assert lake.prune_table(spark, path) == (2, 0)
