@@ -1,11 +1,14 @@
 """Models on the sf0.01 tables: held-out quality and output shape."""
 
+import datetime as dt
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from retail_marts import catalog
 from retail_marts import tables as t
-from retail_marts.operators import joins, quality
+from retail_marts.operators import factor_search, joins, quality
 from retail_marts.plans import models
 from retail_marts.sources import raw
 
@@ -39,6 +42,39 @@ def test_recommendations_are_ranked_top_ten(clean):
     assert recs.select("customer_id", "product_id").distinct().count() == recs.count()
 
 
+def test_recommendations_follow_taste_not_popularity(spark):
+    """Made-up shop: customers buy 6 of the 12 products of their own kind, and everyone buys product 0."""
+    rng = np.random.default_rng(3)
+    bought = [(c, int(p)) for c in range(120) for p in [0, *(1 + 12 * (c % 4) + rng.choice(12, 6, replace=False))]]
+    orders = spark.createDataFrame([(c, dt.date(2024, 1, 1), c, "COMPLETE") for c in range(120)], t.ORDERS.ddl)
+    lines = spark.createDataFrame([(i, c, p, 1, 1.0, 1.0) for i, (c, p) in enumerate(bought)], t.ORDER_ITEMS.ddl)
+    recs = models.product_recommendations(orders, lines, n=13, rank=5).collect()  # four kinds, and what all share
+    new = [r for r in recs if (r.customer_id, r.product_id) not in set(bought)]
+    own = sum((r.product_id - 1) // 12 == r.customer_id % 4 for r in new)
+    assert len(recs) == 120 * 13 and own > 0.9 * len(new)  # most-popular products would reach a quarter
+
+
+def test_bounded_candidates_find_the_best_items(spark):
+    """Random factors, some users without any direction; scores are checked against every item."""
+    rng = np.random.default_rng(5)
+    users, items = rng.normal(size=(400, 8)), rng.normal(size=(3000, 8))
+    users[:3] = 0
+    items[7] = items[3]  # a tie
+    tables = [spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(m)], f"{name} long, features array<double>")
+              for m, name in ((users, "u"), (items, "i"))]
+    full = np.argsort(-(users @ items.T), axis=1, kind="stable")[:, :10]
+    found = {}
+    for r in factor_search.best_items(tables[0], "u", tables[1], "i", 10).collect():
+        found.setdefault(r.u, {})[r.rank] = r.i
+        assert r.score == pytest.approx(users[r.u] @ items[r.i], abs=1e-9)
+    assert all(sorted(ranks) == list(range(1, 11)) for ranks in found.values()) and len(found) == 400
+    assert np.mean([len(set(found[u].values()) & set(full[u])) / 10 for u in range(3, 400)]) >= 0.9
+    few = factor_search.best_items(tables[0], "u", tables[1].where("i < 300"), "i", 10).collect()
+    exact = np.argsort(-(users @ items[:300].T), axis=1, kind="stable")[:, :10]
+    assert all(exact[r.u][r.rank - 1] == r.i for r in few if r.u >= 3)
+    assert factor_search.best_items(tables[0], "u", tables[1].where("i < 0"), "i", 10).count() == 0
+
+
 def test_forecast_three_months_per_category(spark, sf_medium):
     fc = catalog.monthly_revenue_forecast(spark, sf_medium)
     per = fc.groupBy("CATEGORY_NAME").agg(F.count(F.lit(1)).alias("n"))
