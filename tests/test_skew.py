@@ -19,3 +19,14 @@ def test_salted_join_equals_plain_join(spark, how):
     salted = salted_join(big, small, "product", "product_id", "line_id", how=how)
     assert salted.columns == plain.columns
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_copies_are_broadcast_only_if_they_all_fit(spark):
+    big, small = spark.range(10).toDF("product"), spark.range(60_000).toDF("product_id")  # 0.5 MB, copied 16 times
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    try:
+        joined = salted_join(big.where("product > 3"), small, "product", "product_id", "product", how="left")
+        assert "BroadcastHashJoin" not in joined._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
