@@ -76,7 +76,8 @@ def customer_order_summary(orders: DataFrame, order_items: DataFrame,
 
     Lines are totalled per order first, then attached to each distinct
     (customer, order) pair, so a repeated orders row does not count its
-    lines twice and a hot customer meets pre-aggregated rows only.
+    lines twice and a hot customer meets pre-aggregated rows only. As pairs
+    are distinct already, counting them counts the customer's orders.
     """
     li = order_items.where(money.is_finite("order_item_subtotal")) if finite_only else order_items
     per_order = (li.groupBy(F.col("order_item_order_id").alias("oid"))
@@ -88,7 +89,7 @@ def customer_order_summary(orders: DataFrame, order_items: DataFrame,
                         F.max("order_date").alias("last_order")))
     joined = pairs.join(per_order, pairs.order_id == per_order.oid, "left")
     summary = (joined.groupBy("customer_id")
-                     .agg(F.count_distinct("order_id").alias("orders"),
+                     .agg(F.count("order_id").alias("orders"),
                           F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines"),
                           F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),
                           *money.merge_money_parts(),

@@ -51,3 +51,10 @@ def test_named_tables_leave_session_views_alone(spark):
     orders = spark.createDataFrame([(1, None, 3, "A")], t.ORDERS.ddl)
     assert steps.sql_over_views(spark, {"orders": orders}, "SELECT count(*) FROM {orders}").first()[0] == 1
     assert spark.table("orders").count() == 3
+
+
+def test_orders_of_a_customer_are_grouped_once(spark):
+    """Orders are distinct before they are counted, so nothing groups them a second time."""
+    orders, items = (spark.createDataFrame([], spec.ddl) for spec in (t.ORDERS, t.ORDER_ITEMS))
+    summary = analytics.customer_order_summary(orders, items)
+    assert "distinct" not in summary._jdf.queryExecution().analyzed().toString()
