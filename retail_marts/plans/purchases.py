@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ..functions import text
+from ..session import new_work_dir
+from ..sources.lake import remove_dir
 
 
 def purchase_bursts(orders: DataFrame, gap: int = 7) -> DataFrame:
@@ -90,24 +92,38 @@ def purchase_sequences(sales: DataFrame, share: float = 0.1) -> DataFrame:
     ``sales`` has ``order_customer_id``, ``order_date`` and ``category_name``.
     Sequences grow one category at a time. For each customer who follows one, the
     earliest date on which it can be complete is kept, which is all that the
-    next category needs. Returns ``sequence``, ``length`` and ``customers``.
+    next category needs. These dates lie in a work folder until the end, as
+    columns that pack well. The counts are files too: Spark then knows how few
+    sequences are left and needn't sort customers by them. Returns ``sequence``,
+    ``length`` and ``customers``.
     """
-    bought = (sales.groupBy("order_customer_id", text.category_label().alias("category"))
-              .agg(F.array_sort(F.collect_set("order_date")).alias("dates"))).checkpoint()
-    least = share * bought.select("order_customer_id").distinct().count()
+    spark = sales.sparkSession
+    work = new_work_dir(spark, "sequences")
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{work}/{name}")
 
     def frequent(followed: DataFrame) -> DataFrame:
         return followed.groupBy("sequence").agg(F.count("*").alias("customers")).where(F.col("customers") >= least)
 
-    followed = bought.select("order_customer_id", F.array("category").alias("sequence"), F.get("dates", F.lit(0)).alias("done"))
-    found = frequent(followed).checkpoint()
-    every, popular = found, found.select(F.get("sequence", F.lit(0)).alias("category"))
-    bought = bought.join(popular, "category", "left_semi")
-    while not found.isEmpty():
-        later = F.get(F.filter("dates", lambda d: d > F.col("done")), F.lit(0))
-        followed = (followed.join(found, "sequence", "left_semi").join(bought, "order_customer_id")
-                    .select("order_customer_id", F.concat("sequence", F.array("category")).alias("sequence"), later.alias("done"))
-                    .where("done is not null")).checkpoint()
-        found = frequent(followed).checkpoint()
-        every = every.unionByName(found)
-    return every.select("sequence", F.size("sequence").alias("length"), "customers")
+    try:
+        bought = kept(sales.groupBy("order_customer_id", text.category_label().alias("category"))
+                      .agg(F.array_sort(F.collect_set("order_date")).alias("dates")), "steps/bought")
+        least = share * bought.select("order_customer_id").distinct().count()
+        followed = bought.select("order_customer_id", F.array("category").alias("sequence"), F.get("dates", F.lit(0)).alias("done"))
+        found = kept(frequent(followed), "found-1")
+        every, popular = found, found.select(F.get("sequence", F.lit(0)).alias("category"))
+        bought = bought.join(popular, "category", "left_semi")
+        length = 1
+        while not found.isEmpty():
+            length += 1
+            later = F.get(F.filter("dates", lambda d: d > F.col("done")), F.lit(0))
+            followed = kept(followed.join(found, "sequence", "left_semi").join(bought, "order_customer_id")
+                            .select("order_customer_id", F.concat("sequence", F.array("category")).alias("sequence"), later.alias("done"))
+                            .where("done is not null"), f"steps/followed-{length}")
+            found = kept(frequent(followed), f"found-{length}")
+            every = every.unionByName(found)
+        return every.select("sequence", F.size("sequence").alias("length"), "customers")
+    finally:
+        remove_dir(spark, f"{work}/steps")

@@ -89,6 +89,21 @@ def test_sequences_match_all_candidates(spark):
     assert {tuple(r.sequence): (r.length, r.customers) for r in got} == expected and len(got) == len(expected)
 
 
+def test_sequences_leave_no_customers_behind(spark, tmp_path):
+    """Made-up purchases: only counts stay on disk, not what each customer bought."""
+    sales = spark.range(900).selectExpr("id % 30 AS order_customer_id", "concat('c', id % 3) AS category_name",
+                                        "date_add(DATE'2024-01-01', int(id / 450)) AS order_date")
+    shared = spark.conf.get("spark.checkpoint.dir")
+    checkpoints = spark.sparkContext.getCheckpointDir() or shared
+
+    def files():
+        return {os.path.join(d, f) for root in (shared, checkpoints.removeprefix("file:")) for d, _, names in os.walk(root) for f in names}
+    before = files()
+    assert purchases.purchase_sequences(sales).count() > 0
+    new = [f for f in files() - before if not f.endswith(".crc")]
+    assert new and all("/found-" in f for f in new)
+
+
 def test_list_price_at_landing(spark):
     """Made-up prices: two at one instant, one after the line, one product only in the snapshot, one nowhere."""
     at = [dt.datetime(2025, 1, d) for d in range(1, 8)]
