@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retail_marts.operators.skew import salted_join
+from retail_marts.plans import exports
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -30,3 +31,24 @@ def test_copies_are_broadcast_only_if_they_all_fit(spark):
         assert "BroadcastHashJoin" not in joined._jdf.queryExecution().sparkPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def broadcasts(spark, plan):
+    """Whether a join broadcasts a table when at most 2 MB may be; ``plan`` gets a number of big and of small rows."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2m")
+    try:
+        return "BroadcastHashJoin" in plan(spark.range(10_000_000), spark.range(60_000))._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_star_schema_shuffles_copies_of_its_dimensions(spark):
+    def facts(big, small):
+        lines = big.selectExpr("id order_item_id", "id order_item_order_id", "id order_item_product_id",
+                               "1 order_item_quantity", "1D order_item_subtotal")
+        return exports.sales_facts(lines, big.selectExpr("id order_id", "current_date() order_date", "id order_customer_id"),
+                                   small.selectExpr("id customer_id"),
+                                   small.selectExpr("id product_id", "1 category_id", "1 department_id"))
+
+    assert not broadcasts(spark, facts)
