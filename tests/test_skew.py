@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retail_marts.operators.skew import salted_join
-from retail_marts.plans import exports
+from retail_marts.plans import analytics, exports
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -52,3 +52,11 @@ def test_star_schema_shuffles_copies_of_its_dimensions(spark):
                                    small.selectExpr("id product_id", "1 category_id", "1 department_id"))
 
     assert not broadcasts(spark, facts)
+
+
+def test_revenue_per_state_shuffles_copies_of_customers(spark):
+    def revenue(big, small):
+        sales = big.selectExpr("id order_id", "id order_customer_id", "current_date() order_date", "1D order_item_subtotal")
+        return analytics.state_yearly_revenue(sales, small.selectExpr("id customer_id", "string(id) customer_state"))
+
+    assert not broadcasts(spark, revenue)
