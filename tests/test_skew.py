@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retail_marts.operators.skew import salted_join
-from retail_marts.plans import analytics, exports
+from retail_marts.plans import analytics, exports, steps
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -60,3 +60,12 @@ def test_revenue_per_state_shuffles_copies_of_customers(spark):
         return analytics.state_yearly_revenue(sales, small.selectExpr("id customer_id", "string(id) customer_state"))
 
     assert not broadcasts(spark, revenue)
+
+
+def test_customer_names_of_orders_shuffle_copies_of_customers(spark):
+    def named(big, small):
+        return steps.join_orders_customer(
+            big.selectExpr("id order_id", "id order_customer_id", "current_date() order_date"),
+            small.selectExpr("id customer_id", "string(id) customer_fname", "string(id) customer_lname"))
+
+    assert not broadcasts(spark, named)
