@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from retail_marts import catalog
-from retail_marts.plans.similar import similar_products
+from retail_marts.plans.similar import likely_similar, similar_products
 
 
 def by_comparing_all(items, orders, least=0.1):
@@ -47,3 +47,10 @@ def test_a_customer_who_buys_everything(spark):
     assert (0, 1) in expected and (0, 50) not in expected
     check(similar_products(spark.createDataFrame(items, "order_item_order_id long, order_item_product_id long"),
                            spark.createDataFrame(orders, "order_id long, order_customer_id long")), expected)
+
+
+def test_products_that_share_few_customers_are_not_compared(spark):
+    """Made-up buyers: every product shares customer 0 with all others and half its 100 buyers with one."""
+    buyers = [(p, 0) for p in range(40)] + [(p, 1000 * (p // 2) + 50 * (p % 2) + i) for p in range(40) for i in range(1, 101)]
+    found = likely_similar(spark.createDataFrame(buyers, "product_id long, customer_id long"), 192, 9).collect()
+    assert {tuple(r) for r in found} == {(p, p + 1) for p in range(0, 40, 2)}
