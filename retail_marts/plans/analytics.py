@@ -32,22 +32,22 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
 def department_monthly_revenue(sales: DataFrame, departments: DataFrame) -> DataFrame:
     """Revenue, units and distinct orders per month and department name.
 
-    ``sales`` must carry ``category_department_id``. Lines are pre-summed
-    per (month, department id, order) before meeting the departments, so
-    the join sees one row per order and department instead of one per line.
+    ``sales`` must carry ``category_department_id``. An order counts at its
+    first line of each month and department, found by sorting the lines of one
+    order, so that no task holds a table of orders in memory.
     """
-    per_order = (sales.groupBy(dates.period("order_date").alias("PERIOD"),
-                               F.col("category_department_id").alias("dep_id"), "order_id")
-                      .agg(F.sum("order_item_quantity").alias("units"),
-                           *money.money_parts("order_item_subtotal")))
     d = departments.select("department_id", "department_name")
-    joined = per_order.join(d, per_order.dep_id == d.department_id, "inner")
-    return (joined.groupBy("PERIOD", "department_name")
-                  .agg(*money.merge_money_parts(),
-                       F.sum("units").cast("long").alias("units"),
-                       F.count_distinct("order_id").alias("orders"))
-                  .select("PERIOD", "department_name", money.finish_money().alias("revenue"),
-                          "units", "orders"))
+    lines = (sales.select("order_id", dates.period("order_date").alias("PERIOD"), "category_department_id",
+                          "order_item_quantity", "order_item_subtotal")
+             .join(d, F.col("category_department_id") == F.col("department_id"), "inner"))
+    of_order = Window.partitionBy("order_id", "PERIOD", "department_name").orderBy("order_id")
+    return (lines.withColumn("nth", F.row_number().over(of_order))
+                 .groupBy("PERIOD", "department_name")
+                 .agg(*money.money_parts("order_item_subtotal"),
+                      F.sum("order_item_quantity").cast("long").alias("units"),
+                      F.count_if(F.col("nth") == 1).alias("orders"))
+                 .select("PERIOD", "department_name", money.finish_money().alias("revenue"),
+                         "units", "orders"))
 
 
 def category_quarter_revenue_share(sales: DataFrame) -> DataFrame:

@@ -58,3 +58,18 @@ def test_orders_of_a_customer_are_grouped_once(spark):
     orders, items = (spark.createDataFrame([], spec.ddl) for spec in (t.ORDERS, t.ORDER_ITEMS))
     summary = analytics.customer_order_summary(orders, items)
     assert "distinct" not in summary._jdf.queryExecution().analyzed().toString()
+
+
+def test_departments_count_an_order_once_a_month_without_a_table_of_orders(spark):
+    # Order 1 has two lines of one department, whose id stands for two names, and one of another.
+    sales = spark.createDataFrame(
+        [(1, date(2024, 1, 5), 7, 2, 1.5), (1, date(2024, 1, 5), 7, 1, 2.0), (1, date(2024, 1, 5), 8, 1, 4.0),
+         (2, date(2024, 1, 9), 7, 1, 8.0), (2, date(2024, 2, 9), 7, 1, 16.0), (3, date(2024, 2, 9), 9, 1, 32.0)],
+        "order_id long, order_date date, category_department_id int, order_item_quantity int, order_item_subtotal double")
+    departments = spark.createDataFrame([(7, "Shoes"), (7, "Boots"), (8, "Boots")], "department_id int, department_name string")
+    found = analytics.department_monthly_revenue(sales, departments)
+    assert {tuple(r) for r in found.collect()} == {
+        ("202401", "Shoes", 11.5, 4, 2), ("202401", "Boots", 15.5, 5, 2), ("202402", "Shoes", 16.0, 1, 1),
+        ("202402", "Boots", 16.0, 1, 1)}
+    grouped = [line for line in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "HashAggregate(" in line]
+    assert grouped and not any("order_id" in line.split("functions=")[0] for line in grouped)
