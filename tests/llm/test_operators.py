@@ -358,6 +358,24 @@ def test_language_model_scores(docs, texts, none):
     assert again == pytest.approx({i: r.score for i, r in rows.items()}, rel=1e-9)
 
 
+def test_language_model_knows_the_word_before(spark):
+    # Made-up words: frequent ones follow each other in one order only, rare ones come after "mi".
+    texts = ["lo ran te lo ran te mi x%d" % i for i in range(60)]
+    order = {100: "lo ran te lo ran te", 101: "te ran lo te ran lo", 102: "lo mi new", 103: "mi lo new"}
+    docs = spark.createDataFrame([*enumerate(texts), *order.items()], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in pitman_yor.score_documents(docs, F.col("doc_id") < 100).collect()}
+    assert score[100] > score[101] + 3 and score[102] > score[103] + 1
+
+
+def test_dishes_are_a_distribution():
+    names = [b"", b"lo", b"mi"]
+    spelling = pitman_yor.fit_spelling(*np.unique(pitman_yor.spelled(names)[0], return_counts=True), 0)
+    customers = np.zeros(pitman_yor.PLACES, np.int64)
+    customers[[0, 1, 2, pitman_yor.OTHER]] = 70, 1, 9, 5
+    tables, chances = pitman_yor.seat_dishes(customers, np.minimum(customers, 1), names, spelling, 3)
+    assert chances.sum() == pytest.approx(1) and (tables <= customers).all() and (tables[customers > 0] > 0).all()
+
+
 def test_draws_follow_the_binomial_distribution():
     keys, rows = np.arange(20_000, dtype=np.uint64), np.arange(20_000)
     for n, p in ((1, 0.3), (40, 0.2), (5000, 0.001), (10_000, 0.4)):
