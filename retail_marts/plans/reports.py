@@ -85,12 +85,15 @@ def order_sales_from(dated: DataFrame, dim: DataFrame, sort: bool = True) -> Dat
     Each line counts once per matching product-dimension row; the
     per-product multiplicity table (one narrow row per product) says how
     many, so the lines meet a table of ids and counts rather than the
-    product and category rows.
+    product and category rows. They are then gathered by order before they
+    are summed: an order's lines come from many tasks, where partial sums
+    would take more room than the lines.
     """
     mult = joins.product_multiplicity(dim)
     matched = salted_join(dated, mult, "product_id", "mp_product_id", "order_id")
     # A product id held by several dimension rows repeats its lines, as the join would.
-    weighted = matched.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("multiplicity"))))
+    gathered = matched.select("order_date", "order_id", "order_item_subtotal", "multiplicity").repartition("order_id")
+    weighted = gathered.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("multiplicity"))))
     df = (weighted.groupBy("order_date", F.col("order_id").alias("ORDER_ID"))
                   .agg(money.money_sum("order_item_subtotal").alias("SUBTOTAL"))
                   .select("order_date",
