@@ -7,6 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from retail_marts import catalog
 from retail_marts import tables as t
@@ -170,6 +171,21 @@ def test_only_changed_months_are_written(spark, tmp_path):
     assert one.count() == 1 and all("PERIOD=202402" in f for f in one.inputFiles())
 
 
+def test_rows_of_months_are_computed_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(n):
+        seen.add(1)
+        return n
+
+    rows = spark.range(40).select(counted("id").alias("n"), F.expr("date_add(DATE'2024-01-01', int(id))").alias("day"))
+    assert monthly.replace_months(rows, str(tmp_path), "day").where("replaced").count() == 2
+    assert seen.value == 40
+    assert monthly.replace_months(rows, str(tmp_path), "day").where("replaced").count() == 0
+    assert len(list((tmp_path / "rows").iterdir())) == 1  # rows that are as before leave no files
+
+
 def test_months_of_sales_lines(spark, sf_small):
     before = defaultdict(lambda: [0, 0])
     for r in catalog.sales_lines(spark, sf_small).collect():
